@@ -53,10 +53,13 @@ def duck(sf: str = "sf0.01"):
 
 
 def _plain(v):
+    import datetime
     import decimal
 
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return type(v)(_plain(x) for x in v)
     return v

@@ -30,3 +30,16 @@ CASES = {
     "metrics_by_model_version": (performance_jobs.metrics_by_model_version, performance_jobs.METRICS_BY_MODEL_VERSION_SQL, 2),
     "threshold_by_cost_ratio": (performance_jobs.threshold_by_cost_ratio, performance_jobs.THRESHOLD_BY_COST_RATIO_SQL, 2),
 }
+
+from riskloom.plans import review_jobs
+
+CASES.update({
+    "review_decision": (review_jobs.review_decision, review_jobs.REVIEW_DECISION_SQL, 1),
+    "operating_point_audit": (review_jobs.operating_point_audit, review_jobs.OPERATING_POINT_AUDIT_SQL, 2),
+    "review_batches": (review_jobs.review_batches, review_jobs.REVIEW_BATCHES_SQL, 1),
+    "report_reconciliation": (review_jobs.report_reconciliation, review_jobs.REPORT_RECONCILIATION_SQL, 2),
+    "run_manifest": (review_jobs.run_manifest, review_jobs.RUN_MANIFEST_SQL, 1),
+    "monitoring_dashboard_data": (review_jobs.monitoring_dashboard_data, review_jobs.MONITORING_DASHBOARD_DATA_SQL, 2),
+    "promote_candidate": (review_jobs.promote_candidate, review_jobs.PROMOTE_CANDIDATE_SQL, 1),
+    "promotion_history": (review_jobs.promotion_history, review_jobs.PROMOTION_HISTORY_SQL, 1),
+})
