@@ -47,7 +47,7 @@ def _numeric(df: DataFrame, c: str) -> bool:
 
 
 def _as_double(df: DataFrame, c: str) -> Column:
-    return F.col(c).cast("double") if _numeric(df, c) else F.try_cast(F.col(c), "double")
+    return F.col(c).cast("double") if _numeric(df, c) else F.col(c).try_cast("double")
 
 
 def row_rules(df: DataFrame, contract: Contract) -> dict[str, Column]:
