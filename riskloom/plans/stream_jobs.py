@@ -31,7 +31,7 @@ def run_monitor(spark: SparkSession, arrivals_path: str, train: DataFrame, out_r
                                 params=config.drift, limits=config.limits,
                                 checkpoint=os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out_root, "summaries"))
+    return spark.read.parquet(os.path.join(out_root, "summaries")).select(*arrivals.SUMMARY_COLUMNS)
 
 
 def stream_monitor_arrivals(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
@@ -40,9 +40,7 @@ def stream_monitor_arrivals(spark: SparkSession, folder: str, config: JobConfig
     sliced, sizes = history_slices(spark, folder, config)
     train = sliced.filter(F.col(BATCH) == "train")
     out_root = out_root or run_folder(spark, "stream_monitor_arrivals")
-    out = run_monitor(spark, table_path(folder, "txn_arrivals"), train, out_root, config, train_rows=sizes["train"])
-    return out.select("batch", "n_rows", "n_quarantined", "n_redelivered", "pct_drifted_features", "n_drifted",
-                      "amount_psi", "label_status", "status", "reason_codes")
+    return run_monitor(spark, table_path(folder, "txn_arrivals"), train, out_root, config, train_rows=sizes["train"])
 
 
 def run_scoring(spark: SparkSession, arrivals_path: str, promoted: Promoted, out_root: str, *,
@@ -53,7 +51,7 @@ def run_scoring(spark: SparkSession, arrivals_path: str, promoted: Promoted, out
                               float(point["threshold"]), promoted.model_id, out_root,
                               checkpoint=os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out_root, "predictions"))
+    return spark.read.parquet(os.path.join(out_root, "predictions")).select(*arrivals.PREDICTION_COLUMNS)
 
 
 def stream_score_arrivals(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
@@ -61,6 +59,4 @@ def stream_score_arrivals(spark: SparkSession, folder: str, config: JobConfig =
     """Predictions of every first-delivered valid arrival row, per file, at the operating threshold."""
     promoted = Promoted(spark, folder, config)
     out_root = out_root or run_folder(spark, "stream_score_arrivals")
-    out = run_scoring(spark, table_path(folder, "txn_arrivals"), promoted, out_root)
-    return out.select("batch", "row_id", "row_position", "Time", "Amount", "proba", "pred",
-                      "operating_threshold", "promoted_model_id")
+    return run_scoring(spark, table_path(folder, "txn_arrivals"), promoted, out_root)

@@ -26,6 +26,11 @@ from riskloom.sources import sinks
 ARRIVED = "arrived_at"
 MICRO_BATCH = "_micro_batch"
 
+SUMMARY_COLUMNS = ["batch", "n_rows", "n_quarantined", "n_redelivered", "pct_drifted_features", "n_drifted",
+                   "amount_psi", "label_status", "status", "reason_codes"]
+PREDICTION_COLUMNS = ["batch", "row_id", "row_position", "Time", "Amount", "proba", "pred", "operating_threshold",
+                      "promoted_model_id"]
+
 
 def stream_source_path(path: str) -> str:
     """A path a file stream source accepts for both a single file and a folder.
