@@ -74,7 +74,8 @@ def test_strict_json(spark, scratch):
     sinks.write_strict_json(df, os.path.join(scratch, "j"))
     back = sinks.read_strict_json(spark, os.path.join(scratch, "j"), df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    text = open([os.path.join(scratch, "j", f) for f in os.listdir(os.path.join(scratch, "j")) if f.endswith(".json")][0]).read()
+    parts = [os.path.join(scratch, "j", f) for f in os.listdir(os.path.join(scratch, "j")) if f.endswith(".json")]
+    text = "".join(open(f).read() for f in parts)
     assert '"x":null' in text or '"y":null' in text
     with pytest.raises(ValueError):
         sinks.write_strict_json(spark.createDataFrame([(float("nan"),)], "x double"), os.path.join(scratch, "nan"))
