@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import explain as explain_ops
 from riskloom.operators import features as feature_ops
 from riskloom.operators import models as model_ops
+from riskloom.operators import treeshap
 from riskloom.plans.context import DEFAULT, JobConfig, history_slices, run_folder
 from riskloom.plans.model_jobs import Candidates, Promoted
 from riskloom.schema import BATCH, FEATURES, KEY, ExplainParams
@@ -32,6 +33,12 @@ def _linear(bundle: model_ops.Bundle, sample: DataFrame) -> DataFrame:
     return explain_ops.linear_attributions(bundle.model_inputs(sample), inputs, list(FEATURES), bundle.coefficients)
 
 
+def _tree(spark: SparkSession, bundle: model_ops.Bundle, sample: DataFrame) -> DataFrame:
+    inputs = feature_ops.model_features(model_ops.SCALED)
+    return treeshap.attributions(bundle.trees, bundle.model_inputs(sample), inputs, list(FEATURES),
+                                 run_folder(spark, "tree_model"))
+
+
 def _logistic_attributions(spark, folder, config):
     c = Candidates(spark, folder, config)
     bundle = c.bundle("logistic_regression")
@@ -45,6 +52,16 @@ def linear_shap(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -
     return attributions
 
 
+def tree_shap(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Positive-class path-dependent attributions of the boosted-tree candidate on the sampled rows.
+
+    Values are in log-odds; per row, expected_value plus the attributions
+    equals the model's log-odds.
+    """
+    c = Candidates(spark, folder, config)
+    return _tree(spark, c.bundle("xgboost"), _sample(c.sliced, EXPLAIN))
+
+
 def global_importance(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Top 15 features by mean absolute attribution over the explanation sample."""
     _, _, attributions = _logistic_attributions(spark, folder, config)
@@ -69,9 +86,7 @@ def explain_promoted_model(spark: SparkSession, folder: str, config: JobConfig =
     if p.bundle.kind == "linear":
         attributions = _linear(p.bundle, sample)
     else:
-        from riskloom.operators import treeshap
-
-        attributions = treeshap.tree_attributions(p.bundle, sample)
+        attributions = _tree(spark, p.bundle, sample)
     out_dir = out_dir or run_folder(spark, "explain_promoted_model")
     local = explain_ops.local_explanation(attributions, p.bundle.score(sample), EXPLAIN.top_k)
     local.write.mode("overwrite").parquet(os.path.join(out_dir, "local_explanation"))
