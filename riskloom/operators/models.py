@@ -61,6 +61,7 @@ class Bundle:
     coefficients: list | None = None
     trees: object | None = None
     operating_point: dict | None = None
+    source: str | None = None  # folder the bundle was saved to or loaded from
 
     def model_inputs(self, df: DataFrame) -> DataFrame:
         return df.withColumn(SCALED, (F.col(AMOUNT) - F.lit(self.mean)) / F.lit(self.scale))
@@ -172,6 +173,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
         info.update(intercept=bundle.intercept, coefficients=bundle.coefficients)
     else:
         bundle.trees.write().overwrite().save(os.path.join(path, "trees"))
+        bundle.source = path
     spark.createDataFrame([(json.dumps(info),)], "info string").write.mode("overwrite").parquet(os.path.join(path, "model"))
     if bundle.operating_point is not None:
         save_operating_point(spark, bundle.operating_point, path)
@@ -195,7 +197,7 @@ def load_bundle(spark: SparkSession, path: str, *, require_operating_point: bool
         raise FileNotFoundError(f"model bundle at {path} lacks: {', '.join(missing)}")
     s = spark.read.parquet(os.path.join(path, "scaler")).first()
     info = json.loads(spark.read.parquet(os.path.join(path, "model")).first()["info"])
-    b = Bundle(info["model_name"], info["kind"], float(s["mean"]), float(s["scale"]))
+    b = Bundle(info["model_name"], info["kind"], float(s["mean"]), float(s["scale"]), source=path)
     if b.kind == "linear":
         b.intercept, b.coefficients = info["intercept"], info["coefficients"]
     else:

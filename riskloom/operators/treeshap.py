@@ -39,6 +39,9 @@ from riskloom.schema import KEY
 
 # Largest node table that is broadcast to the executors (about 100 MB compiled).
 MAX_NODES = 4_000_000
+# Trees with at most this many distinct features per path get a table of every
+# leaf's contributions per 0/1 path pattern (2^slots entries per leaf).
+PATTERN_SLOTS = 6
 # Upper bound on the boolean work array of one chunk (rows x leaves x depth).
 CHUNK_CELLS = 4_000_000
 
@@ -49,20 +52,24 @@ OUTPUT_SCHEMA = "row_id long, feature string, value double, expected_value doubl
 class CompiledTree:
     """One tree as arrays over its internal nodes and its leaves.
 
-    ``path``/``slot`` (leaves x depth) hold, per step from the root, the
+    ``path``/``bit`` (leaves x depth) hold, per step from the root, the
     column of the branch condition (node i left = i, right = n_internal + i,
-    padding = 2 * n_internal, always true) and the distinct-feature slot it
-    belongs to (-1 for padding).
+    padding = 2 * n_internal, always true) and the bit of the distinct-feature
+    slot it belongs to (0 for padding); ``full`` has the bits of every slot
+    of a leaf. A row's pattern at a leaf has slot bit s set when the row takes
+    every step of slot s.
     """
 
     feature: np.ndarray      # internal nodes: tested feature index
     threshold: np.ndarray    # internal nodes: go left when x <= threshold
     value: np.ndarray        # leaves: output weight (tree weight folded in)
     path: np.ndarray         # leaves x depth
-    slot: np.ndarray         # leaves x depth
+    bit: np.ndarray          # leaves x depth
+    full: np.ndarray         # leaves
     slot_feature: np.ndarray  # leaves x max_slots, padding = n_features
     zero: np.ndarray         # leaves x max_slots, padding = 1
     weights: np.ndarray      # leaves x max_slots: k! (m - 1 - k)! / m!, zero for k >= m
+    table: np.ndarray | None = None  # leaves x 2^max_slots x max_slots, for shallow trees
 
 
 def _shapley_weights(m: int, width: int) -> np.ndarray:
@@ -98,7 +105,8 @@ def compile_tree(nodes: dict, scale: float, n_features: int) -> tuple[CompiledTr
     width = max(1, max(len(s) for s in slots_per_leaf))
     n_leaves = len(leaves)
     path = np.full((n_leaves, depth), 2 * n_int, dtype=np.int32)
-    slot = np.full((n_leaves, depth), -1, dtype=np.int16)
+    bit = np.zeros((n_leaves, depth), dtype=np.uint32)
+    full = np.zeros(n_leaves, dtype=np.uint32)
     slot_feature = np.full((n_leaves, width), n_features, dtype=np.int32)
     zero = np.ones((n_leaves, width))
     weights = np.zeros((n_leaves, width))
@@ -111,13 +119,54 @@ def compile_tree(nodes: dict, scale: float, n_features: int) -> tuple[CompiledTr
         index = {f: s for s, f in enumerate(feats)}
         for d, (col, f, ratio) in enumerate(steps):
             path[li, d] = col
-            slot[li, d] = index[f]
+            bit[li, d] = 1 << index[f]
             zero[li, index[f]] *= ratio
         slot_feature[li, :len(feats)] = feats
+        full[li] = (1 << len(feats)) - 1
         weights[li] = _shapley_weights(len(feats), width)
     feature = np.array([nodes[i]["feature"] for i in internal], dtype=np.int32)
     threshold = np.array([nodes[i]["threshold"] for i in internal], dtype=np.float64)
-    return CompiledTree(feature, threshold, value, path, slot, slot_feature, zero, weights), expected
+    tree = CompiledTree(feature, threshold, value, path, bit, full, slot_feature, zero, weights)
+    if width <= PATTERN_SLOTS:
+        tree.table = _pattern_table(tree, n_features)
+    return tree, expected
+
+
+def _leaf_contributions(one: np.ndarray, zero: np.ndarray, weights: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Per (row, leaf, slot) Shapley contribution, given the 0/1 path indicators ``one``."""
+    b, n_leaves, width = one.shape
+    # q: coefficients of prod_j (z_j + o_j t), b x leaves x (width + 1)
+    q = np.zeros((b, n_leaves, width + 1))
+    q[:, :, 0] = 1.0
+    for s in range(width):
+        shifted = q[:, :, :-1] * one[:, :, s, None]
+        q *= zero[None, :, s, None]
+        q[:, :, 1:] += shifted
+    contrib = np.empty((b, n_leaves, width))
+    for i in range(width):
+        z = zero[:, i]
+        o = one[:, :, i]
+        # q / (z_i + t) where o_i = 1, divided top-down (stable for z <= 1) ...
+        r = np.empty((b, n_leaves, width))
+        r[:, :, width - 1] = q[:, :, width]
+        for k in range(width - 1, 0, -1):
+            r[:, :, k - 1] = q[:, :, k] - z[None, :] * r[:, :, k]
+        w_one = (r * weights[None]).sum(axis=2)
+        # ... and q / z_i where o_i = 0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            by_zero = np.where(z[:, None] > 0, weights / z[:, None], 0.0)
+        w_zero = (q[:, :, :width] * by_zero[None]).sum(axis=2)
+        contrib[:, :, i] = value[None, :] * (o - z[None, :]) * np.where(o > 0, w_one, w_zero)
+    return contrib
+
+
+def _pattern_table(tree: CompiledTree, n_features: int) -> np.ndarray:
+    """Contributions of every leaf for every 0/1 pattern of its slots: leaves x 2^width x width."""
+    n_leaves, width = tree.zero.shape
+    bits = (np.arange(2 ** width)[:, None] >> np.arange(width)[None, :]) & 1
+    one = np.broadcast_to(bits[:, None, :], (2 ** width, n_leaves, width)).astype(np.float64)
+    one = one * (tree.slot_feature < n_features)[None]
+    return np.ascontiguousarray(_leaf_contributions(one, tree.zero, tree.weights, tree.value).transpose(1, 0, 2))
 
 
 def tree_attributions_array(trees: list[CompiledTree], x: np.ndarray, n_features: int) -> np.ndarray:
@@ -127,6 +176,9 @@ def tree_attributions_array(trees: list[CompiledTree], x: np.ndarray, n_features
     for t in trees:
         n_leaves, depth = t.path.shape
         width = t.zero.shape[1]
+        # padding slots point at the extra column n_features, dropped at the end
+        scatter = np.zeros((n_leaves * width, n_features + 1))
+        scatter[np.arange(n_leaves * width), t.slot_feature.reshape(-1)] = 1.0
         step = max(1, CHUNK_CELLS // max(1, n_leaves * depth))
         for lo in range(0, n_rows, step):
             xs = x[lo:lo + step]
@@ -136,44 +188,28 @@ def tree_attributions_array(trees: list[CompiledTree], x: np.ndarray, n_features
                 cond = np.concatenate([left, ~left, np.ones((b, 1), dtype=bool)], axis=1)
             else:
                 cond = np.ones((b, 1), dtype=bool)
-            taken = cond[:, t.path]  # b x leaves x depth
-            one = np.empty((b, n_leaves, width))
-            for s in range(width):
-                one[:, :, s] = np.all(taken | (t.slot != s), axis=2)
-            one *= (t.slot_feature < n_features)  # padding slots: factor 1 + 0 t
-            # q: coefficients of prod_j (z_j + o_j t), b x leaves x (width + 1)
-            q = np.zeros((b, n_leaves, width + 1))
-            q[:, :, 0] = 1.0
-            for s in range(width):
-                z = t.zero[:, s]
-                o = one[:, :, s]
-                shifted = q[:, :, :-1] * o[:, :, None]
-                q *= z[None, :, None]
-                q[:, :, 1:] += shifted
-            for i in range(width):
-                z = t.zero[:, i][None, :]
-                o = one[:, :, i]
-                # divide q by (z_i + t) where o_i = 1, top-down (stable for z <= 1) ...
-                r_one = np.empty((b, n_leaves, width))
-                r_one[:, :, width - 1] = q[:, :, width]
-                for k in range(width - 1, 0, -1):
-                    r_one[:, :, k - 1] = q[:, :, k] - z * r_one[:, :, k]
-                # ... and by the constant z_i where o_i = 0
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    r_zero = np.where(z[:, :, None] > 0, q[:, :, :width] / z[:, :, None], 0.0)
-                r = np.where(o[:, :, None] > 0, r_one, r_zero)
-                w = np.einsum("blk,lk->bl", r, t.weights)
-                contrib = t.value[None, :] * (o - z) * w
-                contrib *= (t.slot_feature[:, i] < n_features)[None, :]
-                np.add.at(phi[lo:lo + b], (slice(None), t.slot_feature[:, i]), contrib)
+            missed = np.where(cond[:, t.path], np.uint32(0), t.bit[None])  # b x leaves x depth
+            pattern = t.full[None] & ~np.bitwise_or.reduce(missed, axis=2)
+            if t.table is not None:
+                contrib = t.table[np.arange(n_leaves)[None, :], pattern]
+            else:
+                # padding slots keep bit 0: factor 1 + 0 t
+                one = ((pattern[:, :, None] >> np.arange(width, dtype=np.uint32)) & 1).astype(np.float64)
+                contrib = _leaf_contributions(one, t.zero, t.weights, t.value)
+            phi[lo:lo + b] += contrib.reshape(b, -1) @ scatter
     return phi[:, :n_features]
 
 
-def _node_table(model, spark: SparkSession, scratch: str) -> list:
-    """The model's saved nodes (treeID, id, value fields), size-checked before collection."""
-    path = os.path.join(scratch, uuid.uuid4().hex)
-    model.write().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data"))
+def _node_table(model, spark: SparkSession, scratch: str, saved: str | None = None) -> list:
+    """The model's saved nodes (treeID, id, value fields), size-checked before collection.
+
+    ``saved`` is a folder the model was already written to; otherwise it is
+    written to a fresh folder below ``scratch``.
+    """
+    if saved is None:
+        saved = os.path.join(scratch, uuid.uuid4().hex)
+        model.write().save(saved)
+    nodes = spark.read.parquet(os.path.join(saved, "data"))
     bound = len(model.trees) * (2 ** (model.getMaxDepth() + 1) - 1)
     count = nodes.count()
     if count > min(bound, MAX_NODES):
@@ -188,13 +224,14 @@ def _node_table(model, spark: SparkSession, scratch: str) -> list:
     ).collect()
 
 
-def compile_ensemble(model, spark: SparkSession, scratch: str) -> tuple[list[CompiledTree], float]:
+def compile_ensemble(model, spark: SparkSession, scratch: str,
+                     saved: str | None = None) -> tuple[list[CompiledTree], float]:
     """Compiled trees and the expected output of a GBT or random forest classification model."""
     boosted = isinstance(model, GBTClassificationModel)
     weights = list(model.treeWeights)
     n_features = model.numFeatures
     by_tree: dict[int, dict] = {}
-    for r in _node_table(model, spark, scratch):
+    for r in _node_table(model, spark, scratch, saved):
         stats = list(r["stats"])
         if boosted:
             cover, value = stats[0], r["prediction"]
@@ -214,14 +251,14 @@ def compile_ensemble(model, spark: SparkSession, scratch: str) -> tuple[list[Com
 
 
 def attributions(model, df: DataFrame, inputs: list[str], names: list[str], scratch: str,
-                 key_col: str = KEY) -> DataFrame:
+                 key_col: str = KEY, saved: str | None = None) -> DataFrame:
     """Long attributions (row_id, feature, value, expected_value, shap_value) of ``df``'s rows.
 
     ``inputs`` are the model's vector columns in order, ``names`` the
-    reported feature names.
+    reported feature names; ``saved`` is a folder holding the saved model.
     """
     spark = df.sparkSession
-    trees, expected = compile_ensemble(model, spark, scratch)
+    trees, expected = compile_ensemble(model, spark, scratch, saved)
     shared = spark.sparkContext.broadcast(trees)
     n_features = len(inputs)
     feature_names = list(names)

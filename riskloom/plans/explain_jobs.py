@@ -35,8 +35,11 @@ def _linear(bundle: model_ops.Bundle, sample: DataFrame) -> DataFrame:
 
 def _tree(spark: SparkSession, bundle: model_ops.Bundle, sample: DataFrame) -> DataFrame:
     inputs = feature_ops.model_features(model_ops.SCALED)
-    return treeshap.attributions(bundle.trees, bundle.model_inputs(sample), inputs, list(FEATURES),
-                                 run_folder(spark, "tree_model"))
+    # The sample holds at most sample_size rows but costs every tree per row: spread it over all cores.
+    spread = bundle.model_inputs(sample).repartition(spark.sparkContext.defaultParallelism)
+    saved = os.path.join(bundle.source, "trees") if bundle.source else None
+    return treeshap.attributions(bundle.trees, spread, inputs, list(FEATURES), run_folder(spark, "tree_model"),
+                                 saved=saved)
 
 
 def _logistic_attributions(spark, folder, config):

@@ -8,6 +8,7 @@ jobs that need the promoted model reuse it instead of refitting.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from dataclasses import asdict, dataclass
 
@@ -178,7 +179,7 @@ class Promoted:
     def operating_point(self) -> dict:
         spark = self.c.spark
         if model_ops._exists(spark, self._point_path):
-            return __import__("json").loads(spark.read.parquet(self._point_path).first()["point"])
+            return json.loads(spark.read.parquet(self._point_path).first()["point"])
         counts = metric_ops.score_counts(self.bundle.score(self.calibration)).cache()
         best = metric_ops.select_threshold(metric_ops.threshold_sweep(counts, [], self.c.config.costs)).first()
         t = float(best["threshold"])

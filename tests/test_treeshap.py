@@ -115,3 +115,50 @@ def test_single_leaf_tree_only_moves_the_expected_value():
     assert expected == pytest.approx(0.5)
     phi = treeshap.tree_attributions_array([tree], np.array([[1.0, 2.0, 3.0]]), 3)
     assert np.all(phi == 0.0)
+
+
+def _synthetic_tree(rnd, depth, n_features):
+    nodes = {}
+
+    def build(i, d):
+        if d == depth or (d > 1 and rnd.random() < 0.2):
+            nodes[i] = {"left": -1, "right": -1, "feature": -1, "threshold": None,
+                        "cover": float(rnd.uniform(1, 10)), "value": float(rnd.normal())}
+            return nodes[i]["cover"]
+        cover = build(2 * i + 1, d + 1) + build(2 * i + 2, d + 1)
+        nodes[i] = {"left": 2 * i + 1, "right": 2 * i + 2, "feature": int(rnd.integers(n_features)),
+                    "threshold": float(rnd.normal()), "cover": cover, "value": 0.0}
+        return cover
+
+    build(0, 0)
+    return nodes
+
+
+@pytest.mark.parametrize("pattern_slots", [0, 6])
+def test_direct_and_pattern_paths_match_enumeration(monkeypatch, pattern_slots):
+    monkeypatch.setattr(treeshap, "PATTERN_SLOTS", pattern_slots)
+    rnd = np.random.default_rng(3)
+    n = 4  # few features, so paths repeat features
+    trees = [_synthetic_tree(rnd, 6, n) for _ in range(3)]
+    x = rnd.normal(size=(25, n))
+    x[0, 1] = np.nan
+    compiled = [treeshap.compile_tree(t, 0.5, n) for t in trees]
+    assert all((c.table is None) == (pattern_slots == 0) for c, _ in compiled)
+    phi = treeshap.tree_attributions_array([c for c, _ in compiled], x, n)
+    as_tuples = [{i: (v["left"], v["right"], v["feature"], v["threshold"], v["cover"], v["value"])
+                  for i, v in t.items()} for t in trees]
+    xi = np.where(np.isnan(x), np.inf, x)
+    want = np.zeros_like(x)
+    for nodes in as_tuples:
+        for r in range(len(x)):
+            for i in range(n):
+                others = [j for j in range(n) if j != i]
+                for size in range(n):
+                    w = math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n)
+                    for s in itertools.combinations(others, size):
+                        want[r, i] += 0.5 * w * (_expectation(nodes, 0, xi[r], set(s) | {i})
+                                                 - _expectation(nodes, 0, xi[r], set(s)))
+    np.testing.assert_allclose(phi, want, atol=1e-10)
+    full = sum(e for _, e in compiled) + phi.sum(axis=1)
+    direct = [sum(0.5 * _expectation(nodes, 0, xi[r], set(range(n))) for nodes in as_tuples) for r in range(len(x))]
+    np.testing.assert_allclose(full, direct, atol=1e-10)
