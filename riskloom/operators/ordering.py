@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.prefix import DEFAULT_ROWS_PER_BUCKET, running_totals
+from riskloom.operators.prefix import DEFAULT_ROWS_PER_BUCKET, keys_at_ranks, running_totals
 from riskloom.schema import BATCH, DEV_SLICES, KEY, LABEL, POSITION, TIME, SplitParams
 
 
@@ -104,10 +104,52 @@ def chronological_split(
     return out
 
 
-def split_table(df: DataFrame, params: SplitParams = SplitParams(), **kwargs) -> tuple[DataFrame, dict[str, int]]:
-    """The split rows together with the size of every slice (one count job)."""
+def slice_starts(df: DataFrame, params: SplitParams = SplitParams(), *, time_col: str = TIME, key_col: str = KEY,
+                 n_rows: int | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[list[str], list]:
+    """Slice names in time order and the (time, key) of the first row of every slice after the first.
+
+    A slice starts at the smallest key whose rank reaches the slice's first
+    rank; None marks a slice that starts past the last row.
+    """
+    n = df.count() if n_rows is None else n_rows
+    sizes = batch_sizes(n, params)
+    names = list(sizes)
+    firsts, acc = [], 0
+    for name in names[:-1]:
+        acc += sizes[name]
+        firsts.append(acc)
+    key = F.struct(F.col(time_col), F.col(key_col))
+    return names, keys_at_ranks(df, key, firsts, n_rows=n, rows_per_bucket=rows_per_bucket)
+
+
+def assign_slices(df: DataFrame, names: list[str], starts: list, *, time_col: str = TIME,
+                  key_col: str = KEY) -> DataFrame:
+    """Add ``batch``: the last slice whose first key is <= the row's (time, key). A narrow projection."""
+    key = F.struct(F.col(time_col), F.col(key_col))
+    time_type, key_type = df.schema[time_col].dataType, df.schema[key_col].dataType
+    batch = F.lit(names[0])
+    for name, start in zip(names[1:], starts):
+        if start is None:
+            break
+        first = F.struct(F.lit(start[0]).cast(time_type).alias(time_col), F.lit(start[1]).cast(key_type).alias(key_col))
+        batch = F.when(key >= first, F.lit(name)).otherwise(batch)
+    return df.withColumn(BATCH, batch)
+
+
+def split_table(df: DataFrame, params: SplitParams = SplitParams(), *, positions: bool = True,
+                **kwargs) -> tuple[DataFrame, dict[str, int]]:
+    """The split rows together with the size of every slice.
+
+    With ``positions`` every row also gets its position in its slice, which
+    needs the rank of every row (one shuffle of the table). Without it the
+    slice follows from a few slice-start keys found by exact selection, and
+    the split is a narrow projection that later jobs read without a shuffle.
+    """
     n = df.count()
-    return chronological_split(df, params, n_rows=n, **kwargs), batch_sizes(n, params)
+    if positions:
+        return chronological_split(df, params, n_rows=n, **kwargs), batch_sizes(n, params)
+    names, starts = slice_starts(df, params, n_rows=n, **kwargs)
+    return assign_slices(df, names, starts), batch_sizes(n, params)
 
 
 def slice_summary(sliced: DataFrame, label_col: str = LABEL) -> DataFrame:

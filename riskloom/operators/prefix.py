@@ -118,3 +118,52 @@ def running_totals(
     for v in value_cols:
         out = out.withColumn(f"{v}_cum", F.sum(v).over(w_run) + F.col(f"_rt_off_{v}"))
     return out.drop(_KEY, _BUCKET, *[f"_rt_off_{v}" for v in value_cols])
+
+
+def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 7) -> list:
+    """For every 0-based rank r, the smallest key whose rank is at least r (None past the last row).
+
+    A row's rank is the number of rows with a smaller or equal key, minus one,
+    as in :func:`running_totals`. Exact selection without sorting the table:
+    keys are cut into range buckets at sampled boundaries, rows are counted per
+    bucket (map-side combined), and only the buckets that hold a wanted rank
+    are ranked, so at most len(ranks) buckets of rows are shuffled. Returns
+    the keys as collected values (Rows for struct keys), in the order of
+    ``ranks``.
+    """
+    ranks = [int(r) for r in ranks]
+    key_expr = F.col(order_col) if isinstance(order_col, str) else order_col
+    d = df.select(key_expr.alias(_KEY))
+    if n_rows is None:
+        n_rows = d.count()
+    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(rows_per_bucket, 1))))
+    if n_buckets == 1:
+        bucketed = d.withColumn(_BUCKET, F.lit(0))
+    else:
+        bounds = _bucket_bounds(d, [], n_rows, n_buckets, seed).withColumn("_rt_one", F.lit(1))
+        empty = F.array().cast(T.ArrayType(d.schema[_KEY].dataType))
+        bucketed = d.withColumn("_rt_one", F.lit(1)).join(F.broadcast(bounds), on="_rt_one", how="left").select(
+            _KEY, count_at_most(F.coalesce(F.col("bounds"), empty), F.col(_KEY), n_buckets).alias(_BUCKET))
+    # One row per non-empty bucket: at most n_buckets rows reach the driver.
+    sizes = sorted((r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect())
+    offsets, start = {}, 0
+    holder = {}
+    for bucket, count in sizes:
+        offsets[bucket] = start
+        for r in ranks:
+            if start <= r < start + count:
+                holder[r] = bucket
+        start += count
+    wanted = sorted(set(holder.values()))
+    if not wanted:
+        return [None] * len(ranks)
+    spark = df.sparkSession
+    offset_table = spark.createDataFrame([(b, offsets[b]) for b in wanted], f"{_BUCKET} int, _rt_off long")
+    w = Window.partitionBy(_BUCKET).orderBy(_KEY).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (bucketed.filter(F.col(_BUCKET).isin(wanted))
+              .join(F.broadcast(offset_table), on=_BUCKET, how="inner")
+              .withColumn("_rt_rank", F.col("_rt_off") + F.count(F.lit(1)).over(w) - 1))
+    picked = ranked.agg(*[F.min(F.when(F.col("_rt_rank") >= r, F.col(_KEY))).alias(f"_k{i}")
+                          for i, r in enumerate(ranks)]).first()
+    return [picked[f"_k{i}"] if r in holder else None for i, r in enumerate(ranks)]

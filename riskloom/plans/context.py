@@ -37,9 +37,14 @@ class JobConfig:
 DEFAULT = JobConfig()
 
 
-def history_slices(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> tuple[DataFrame, dict[str, int]]:
-    """The labeled history with ``batch`` and ``row_position``, and the size of every slice."""
-    return split_table(read_table(spark, folder, "card_txn"), config.split)
+def history_slices(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
+                   positions: bool = False) -> tuple[DataFrame, dict[str, int]]:
+    """The labeled history with ``batch`` (and ``row_position`` when asked), and the size of every slice.
+
+    Without positions the slices come from a handful of slice-start keys, so
+    jobs that only filter or group by slice never shuffle the history.
+    """
+    return split_table(read_table(spark, folder, "card_txn"), config.split, positions=positions)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -43,7 +43,7 @@ def verified_scan(spark: SparkSession, folder: str, config: JobConfig = DEFAULT,
 
 def batch_sink(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *, out_dir: str | None = None) -> DataFrame:
     """Write the slices partitioned by batch, rewrite one batch in place, and summarise the folder."""
-    sliced, _ = history_slices(spark, folder, config)
+    sliced, _ = history_slices(spark, folder, config, positions=True)
     out_dir = out_dir or run_folder(spark, "batch_sink")
     path = os.path.join(out_dir, "slices")
     sinks.write_batches(sliced, path)

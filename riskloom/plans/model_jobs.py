@@ -19,6 +19,7 @@ from riskloom.operators import features as feature_ops
 from riskloom.operators import lineage as lineage_ops
 from riskloom.operators import metrics as metric_ops
 from riskloom.operators import models as model_ops
+from riskloom.operators import ordering
 from riskloom.operators import quality as quality_ops
 from riskloom.plans.context import DEFAULT, JobConfig, history_slices, output_root, run_folder
 from riskloom.plans.performance_jobs import compare_thresholds
@@ -216,7 +217,8 @@ def score_production_batches(spark: SparkSession, folder: str, config: JobConfig
     p = Promoted(spark, folder, config)
     point = p.operating_point()
     t = float(point["threshold"])
-    prod = p.c.sliced.filter(F.col(BATCH).isin(config.batches))
+    # Positions are ranked within the production batches only; the rest of the history is not shuffled.
+    prod = ordering.position_within(p.c.sliced.filter(F.col(BATCH).isin(config.batches)), BATCH)
     checks = quality_ops.grouped_contract_report(prod.drop(POSITION), BATCH, contract=quality_ops.LABELED)
     passing = checks.filter((F.col("check") == "all") & F.col("passed")).select(BATCH)
     prints = prod.drop(POSITION).groupBy(BATCH).agg(*lineage_ops.fingerprint_aggs(prod.drop(POSITION, BATCH))).select(

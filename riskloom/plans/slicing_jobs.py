@@ -13,7 +13,7 @@ from riskloom.schema import BATCH, KEY, LABEL, POSITION, STRESS_FEATURES, Stress
 
 def chronological_split(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Every labeled row with its slice (train, model_valid, calibration, prod_k) and position in it."""
-    sliced, _ = history_slices(spark, folder, config)
+    sliced, _ = history_slices(spark, folder, config, positions=True)
     return sliced.select(KEY, BATCH, POSITION)
 
 

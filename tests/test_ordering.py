@@ -68,3 +68,59 @@ def test_bucketed_rank_equals_single_task_rank(spark, rows_per_bucket):
     got = {r["row_id"]: (r["batch"], r["row_position"])
            for r in chronological_split(df.repartition(5), rows_per_bucket=rows_per_bucket).collect()}
     assert got == base
+
+
+def _brute_keys_at_ranks(keys, ranks):
+    ordered = sorted(keys)
+    rank = {}
+    for i, k in enumerate(ordered):
+        rank[k] = i  # the last index of a repeated key: rows with equal keys share the higher rank
+    out = []
+    for r in ranks:
+        hits = [k for k in ordered if rank[k] >= r]
+        out.append(hits[0] if hits else None)
+    return out
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1000])
+def test_keys_at_ranks_match_brute_force(spark, rows_per_bucket):
+    from riskloom.operators.prefix import keys_at_ranks
+
+    # repeated keys (a third of the rows share one value), negatives and a gap in the ranks
+    keys = [5] * 30 + list(range(-20, 40, 3)) + [7, 7, 8]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    ranks = [0, 1, 15, 29, 30, 31, 50, len(keys) - 1, len(keys), len(keys) + 5]
+    got = keys_at_ranks(df, "k", ranks, rows_per_bucket=rows_per_bucket)
+    assert got == _brute_keys_at_ranks(keys, ranks)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 50, 2_000_000])
+@pytest.mark.parametrize("k", [1, 3])
+def test_narrow_split_equals_ranked_split(spark, rows_per_bucket, k):
+    from riskloom.operators.ordering import split_table
+
+    df = _rows(spark, 211, shuffle=True)
+    params = SplitParams(n_batches=k)
+    ranked, sizes_a = split_table(df, params, positions=True, rows_per_bucket=rows_per_bucket)
+    narrow, sizes_b = split_table(df, params, positions=False, rows_per_bucket=rows_per_bucket)
+    assert sizes_a == sizes_b
+    assert "row_position" not in narrow.columns
+    a = sorted((r["row_id"], r["batch"]) for r in ranked.collect())
+    b = sorted((r["row_id"], r["batch"]) for r in narrow.collect())
+    assert a == b
+
+
+def test_narrow_split_on_odd_rows(spark):
+    import os
+
+    from riskloom.operators.ordering import split_table
+
+    # the odd copy holds nulls, repeated rows and repeated keys
+    txn = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "card_txn.parquet"))
+    for rows_per_bucket in (5, 2_000_000):
+        ranked, _ = split_table(txn, positions=True, rows_per_bucket=rows_per_bucket)
+        narrow, _ = split_table(txn, positions=False, rows_per_bucket=rows_per_bucket)
+        a = sorted(ranked.groupBy("batch").count().collect())
+        b = sorted(narrow.groupBy("batch").count().collect())
+        assert a == b
+        assert narrow.count() == txn.count()
