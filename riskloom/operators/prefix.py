@@ -145,8 +145,11 @@ def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
         empty = F.array().cast(T.ArrayType(d.schema[_KEY].dataType))
         bucketed = d.withColumn("_rt_one", F.lit(1)).join(F.broadcast(bounds), on="_rt_one", how="left").select(
             _KEY, count_at_most(F.coalesce(F.col("bounds"), empty), F.col(_KEY), n_buckets).alias(_BUCKET))
-    # One row per non-empty bucket: at most n_buckets rows reach the driver.
-    sizes = sorted((r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect())
+    if n_buckets == 1:
+        sizes = [(0, n_rows)]
+    else:
+        # One row per non-empty bucket: at most n_buckets rows reach the driver.
+        sizes = sorted((r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, start = {}, 0
     holder = {}
     for bucket, count in sizes:
