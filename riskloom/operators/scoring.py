@@ -120,7 +120,12 @@ def clean_scores(sliced: DataFrame, score_log: DataFrame, violations: DataFrame,
     bad = violations.select(key_col).distinct()
     txn = sliced.select(key_col, BATCH, label_col).join(bad, on=key_col, how="left_anti")
     log = score_log.drop(label_col, TIME, AMOUNT)
-    return txn.join(log, on=key_col, how="inner")
+    fields = [c for c in log.columns if c != key_col]
+    # A clean key has exactly one log row. Counting per key first (combined
+    # map-side) keeps the copies of a much-repeated key out of the join.
+    single = log.groupBy(key_col).agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*fields)).alias("_r")).filter(
+        F.col("_n") == 1).select(key_col, *[F.col(f"_r.{c}").alias(c) for c in fields])
+    return txn.join(single, on=key_col, how="inner")
 
 
 def flagged_counts(sliced: DataFrame, score_log: DataFrame, *, key_col: str = KEY) -> DataFrame:

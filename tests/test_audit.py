@@ -63,3 +63,15 @@ def test_current_score_is_latest_then_highest(spark):
     rows = [_log(1, proba=0.2), _log(1, proba=0.3), _log(1, proba=0.9, scored_at=T0 - datetime.timedelta(1))]
     cur = scoring.current_scores(spark.createDataFrame(rows, LOG_SCHEMA)).first()
     assert cur["proba"] == 0.3 and cur["n_log_rows"] == 3
+
+
+def test_clean_scores_drop_every_key_with_violations_even_a_hot_one(spark):
+    # key 2 is logged 300 times (most of the log); key 7 once with a wrong amount
+    rows = [_log(i) for i in range(10) if i not in (2, 7)] + [_log(2)] * 300 + [_log(7, Amount=0.5)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    txn = _txn(spark)
+    violations = scoring.prediction_audit(txn, log, expected_model_id="m:v1", expected_threshold=0.5)
+    clean = scoring.clean_scores(txn, log, violations)
+    got = sorted((r["row_id"], r["batch"], r["Class"], r["proba"], r["pred"]) for r in clean.collect())
+    want = sorted((i, "prod_1", int(i == 9), 0.1 * i, int(0.1 * i >= 0.5)) for i in range(10) if i not in (2, 7))
+    assert got == want
