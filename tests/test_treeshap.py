@@ -162,3 +162,20 @@ def test_direct_and_pattern_paths_match_enumeration(monkeypatch, pattern_slots):
     full = sum(e for _, e in compiled) + phi.sum(axis=1)
     direct = [sum(0.5 * _expectation(nodes, 0, xi[r], set(range(n))) for nodes in as_tuples) for r in range(len(x))]
     np.testing.assert_allclose(full, direct, atol=1e-10)
+
+
+def test_tree_shap_job_adds_up_to_the_model_log_odds(spark):
+    from riskloom.plans import explain_jobs
+    from riskloom.plans.model_jobs import Candidates
+    from conftest import sf_dir
+
+    folder = sf_dir("sf0.001")
+    attributions = explain_jobs.tree_shap(spark, folder)
+    totals = attributions.groupBy("row_id").agg(
+        (F.first("expected_value") + F.sum("shap_value")).alias("log_odds"), F.count(F.lit(1)).alias("n"))
+    c = Candidates(spark, folder)
+    sample = explain_jobs._sample(c.sliced, explain_jobs.EXPLAIN)
+    scored = c.bundle("xgboost").score(sample).select("row_id", F.log(F.col("proba") / (1 - F.col("proba"))).alias("want"))
+    rows = totals.join(scored, "row_id", "full_outer").collect()
+    assert rows and all(r["n"] == 29 for r in rows)
+    np.testing.assert_allclose([r["log_odds"] for r in rows], [r["want"] for r in rows], atol=1e-6)
