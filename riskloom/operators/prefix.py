@@ -130,7 +130,7 @@ def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
     bucket (map-side combined), and only the buckets that hold a wanted rank
     are ranked, so at most len(ranks) buckets of rows are shuffled. Returns
     the keys as collected values (Rows for struct keys), in the order of
-    ``ranks``.
+    ``ranks``. ``n_rows``, when given, must be the exact row count.
     """
     ranks = [int(r) for r in ranks]
     key_expr = F.col(order_col) if isinstance(order_col, str) else order_col
@@ -140,14 +140,12 @@ def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
     n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(rows_per_bucket, 1))))
     if n_buckets == 1:
         bucketed = d.withColumn(_BUCKET, F.lit(0))
+        sizes = [(0, n_rows)]
     else:
         bounds = _bucket_bounds(d, [], n_rows, n_buckets, seed).withColumn("_rt_one", F.lit(1))
         empty = F.array().cast(T.ArrayType(d.schema[_KEY].dataType))
         bucketed = d.withColumn("_rt_one", F.lit(1)).join(F.broadcast(bounds), on="_rt_one", how="left").select(
             _KEY, count_at_most(F.coalesce(F.col("bounds"), empty), F.col(_KEY), n_buckets).alias(_BUCKET))
-    if n_buckets == 1:
-        sizes = [(0, n_rows)]
-    else:
         # One row per non-empty bucket: at most n_buckets rows reach the driver.
         sizes = sorted((r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, start = {}, 0
