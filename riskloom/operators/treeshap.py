@@ -17,9 +17,12 @@ trees' leaf class shares).
 
 The node table comes from the saved model's own node data. Its size is
 bounded by the model's settings (trees x 2^(depth + 1) nodes), never by the
-data, and is checked before it is broadcast; rows are explained per Arrow
-batch inside the executors with vectorised numpy, one leaf at a time over
-all rows of a chunk.
+data, and is checked before it is broadcast. Rows are explained per Arrow
+batch inside the executors with numpy, vectorised over the rows and leaves
+of one tree at a time. A row's 0/1 indicators at a leaf form a bit pattern
+over the leaf's distinct features; for shallow trees every leaf's
+contributions are tabulated per pattern when the tree is compiled, so a row
+costs one lookup per leaf.
 """
 
 from __future__ import annotations
