@@ -124,3 +124,18 @@ def test_narrow_split_on_odd_rows(spark):
         b = sorted(narrow.groupBy("batch").count().collect())
         assert a == b
         assert narrow.count() == txn.count()
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 9, 2_000_000])
+def test_narrow_split_with_null_times_and_repeated_keys(spark, rows_per_bucket):
+    from riskloom.operators.ordering import split_table
+
+    # rows that break the table's promises: null times and the same (time, key) twice
+    data = [(i, float(i % 17), 0) for i in range(80)]
+    data += [(1000 + i, None, 1) for i in range(6)] + [(5, 5.0, 1), (5, 5.0, 0), (40, 6.0, 0)] * 2
+    df = spark.createDataFrame(data, "row_id long, Time double, Class int")
+    ranked, _ = split_table(df, positions=True, rows_per_bucket=rows_per_bucket)
+    narrow, _ = split_table(df, positions=False, rows_per_bucket=rows_per_bucket)
+    key = lambda r: (r["row_id"], r["Time"] is None, r["Time"] or 0.0, r["Class"], r["batch"])
+    assert sorted(map(key, ranked.collect())) == sorted(map(key, narrow.collect()))
+    assert narrow.count() == len(data)
