@@ -139,3 +139,16 @@ def test_narrow_split_with_null_times_and_repeated_keys(spark, rows_per_bucket):
     key = lambda r: (r["row_id"], r["Time"] is None, r["Time"] or 0.0, r["Class"], r["batch"])
     assert sorted(map(key, ranked.collect())) == sorted(map(key, narrow.collect()))
     assert narrow.count() == len(data)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [4, 2_000_000])
+def test_positions_ranked_within_batches_equal_the_ranked_split(spark, rows_per_bucket):
+    from riskloom.operators.ordering import position_within, split_table
+
+    df = _rows(spark, 173, shuffle=True)
+    ranked, _ = split_table(df, positions=True, rows_per_bucket=rows_per_bucket)
+    narrow, _ = split_table(df, positions=False, rows_per_bucket=rows_per_bucket)
+    prods = ["prod_1", "prod_2", "prod_3"]
+    want = sorted(tuple(r) for r in ranked.filter(F.col("batch").isin(prods)).select("row_id", "batch", "row_position").collect())
+    got = position_within(narrow.filter(F.col("batch").isin(prods)), "batch", rows_per_bucket=rows_per_bucket)
+    assert sorted(tuple(r) for r in got.select("row_id", "batch", "row_position").collect()) == want
