@@ -40,7 +40,9 @@ from riskloom.sources.tables import read_table
 # Upper size of a class over its lower size.
 CLASS_RATIO = 1.25
 # Lists of up to this many sets are settled by comparing all of their pairs.
-SHORT_LIST = 32
+SHORT_LIST = 128
+# Bits of a set's sketch, which rules out most unlinked pairs before their elements are compared.
+SKETCH_BITS = 256
 _SEED = np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -90,13 +92,23 @@ def _long_lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls on each bit.
+
+    Two sketches differ in at most as many bits as the sets do in elements,
+    since common elements cancel out.
+    """
+    odd = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def _signature(elements: np.ndarray) -> int:
     """A hash of the whole set; equal sets have equal ones."""
     return int((mix(elements + _SEED).sum(dtype=np.uint64) + np.uint64(len(elements))).view(np.int64))
 
 
 def _index(docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
-    """Per document: its set's size, signature and list keys."""
+    """Per document: its set's size, signature, list keys and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +118,11 @@ def _index(docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_signature(s) for s in sets], pa.int64()),
-                     _long_lists([list_keys(s, similarity) for s in sets])],
-                    names=["id", "n", "node", "keys"])
+                     _long_lists([list_keys(s, similarity) for s in sets]),
+                     _long_lists([parity_sketch(s) for s in sets])],
+                    names=["id", "n", "node", "keys", "sketch"])
 
-    return docs.mapInArrow(run, "id long, n long, node long, keys array<long>")
+    return docs.mapInArrow(run, "id long, n long, node long, keys array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -133,16 +146,19 @@ def _shared(lists: DataFrame) -> DataFrame:
     return lists.join(several, "key")
 
 
-def _members(lists: DataFrame) -> DataFrame:
+def _members(lists: DataFrame, sketches: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """(path, node, n, leader, leader_n, settled): the sets to compare.
 
     ``settled`` is true for the pairs of short lists, which need no next round.
     In long lists the leader is the set that most others share lists with.
     """
     sized = written(lists.join(lists.groupBy("key").agg(F.count("*").alias("size")), "key"), "sized_lists")
-    short = sized.filter(F.col("size") <= SHORT_LIST)
-    other = short.select("key", F.col("node").alias("leader"), F.col("n").alias("leader_n"))
-    pairs = short.join(other, "key").filter("node < leader").select(
+    short = sized.filter(F.col("size") <= SHORT_LIST).select("key", "node", "n").join(sketches, "node")
+    other = short.select("key", F.col("node").alias("leader"), F.col("n").alias("leader_n"), F.col("sketch").alias("theirs"))
+    num, den = similarity
+    apart = " + ".join(f"bit_count(sketch[{i}] ^ theirs[{i}])" for i in range(SKETCH_BITS // 64))
+    possible = F.expr(f"node < leader and ({apart}) * {den + num} <= (n + leader_n) * {den - num}")
+    pairs = short.join(other, "key").filter(possible).select(
         F.lit(0).cast("long").alias("path"), "node", "n", "leader", "leader_n", F.lit(True).alias("settled"))
     long = sized.filter(F.col("size") > SHORT_LIST)
     reach = long.groupBy("node").agg(F.sum("size").alias("reach"))
@@ -204,9 +220,11 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     ids = lists.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("id"))
     needed = source.join(ids, "id", "left_semi")
     sets = written(_sets(needed, shingle_words), "sets").dropDuplicates(["node"])
+    sketches = indexed.join(ids.withColumnRenamed("id", "first_id"), F.col("id") == F.col("first_id"), "left_semi")
+    sketches = written(sketches.select("node", "sketch").dropDuplicates(["node"]), "sketches")
     links = labels = None
     while not lists.isEmpty():
-        found = written(_differences(_members(lists), sets), "differences")
+        found = written(_differences(_members(lists, sketches, similarity), sets), "differences")
         links = _links(found, similarity) if links is None else links.union(_links(found, similarity))
         labels = connected_components(links)
         lists = written(_open_lists(found, labels, similarity), "lists")
