@@ -84,7 +84,7 @@ def review_decision(reports: DataFrame, points: DataFrame, limits: DecisionLimit
     """
     r = reports.distinct()
     base = _runs_with_baseline(points).filter(F.col("baseline_pr_auc").isNotNull() & (F.col("baseline_pr_auc") != 0))
-    j = r.join(F.broadcast(base), on="run_id", how="inner")
+    j = r.join(base, on="run_id", how="inner")
     codes = reason_codes(F.col("baseline_pr_auc"), limits)
     return j.select("report_id", "run_id", "batch", "label_status", codes.alias("reason_codes")).select(
         "report_id", "run_id", "batch", "label_status", status_of(F.col("reason_codes")).alias("status"), "reason_codes"

@@ -38,7 +38,7 @@ def _canonical(df: DataFrame) -> Column:
 def fingerprint_aggs(df: DataFrame) -> list[Column]:
     """Aggregates whose result identifies the rows of ``df`` (see :func:`digest_from_aggs`)."""
     h = F.sha2(_canonical(df), 256)
-    limbs = [F.conv(F.substring(h, 1 + 16 * i, 16), 16, 10).cast("decimal(20,0)") for i in range(_LIMBS)]
+    limbs = [F.conv(F.substring(h, 1 + 16 * i, 16), 16, 10).cast("decimal(28,0)") for i in range(_LIMBS)]
     return [F.count(F.lit(1)).alias("row_count")] + [
         F.coalesce(F.sum(x), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias(f"_limb{i}")
         for i, x in enumerate(limbs)

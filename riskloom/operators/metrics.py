@@ -47,7 +47,7 @@ def _area_aggs() -> list[Column]:
     p, n = F.col("_pos").cast("double"), F.col("_neg").cast("double")
     tp, fp = F.col("_tp").cast("double"), F.col("_fp").cast("double")
     return [
-        F.sum(p * tp / (tp + fp)).alias("_pr_sum"),
+        F.sum(F.try_divide(p * tp, tp + fp)).alias("_pr_sum"),
         F.sum(n * (tp - p / 2.0)).alias("_roc_sum"),
         F.sum("_pos").cast("long").alias("n_positive"),
         F.sum("_neg").cast("long").alias("n_negative"),

@@ -20,8 +20,6 @@ from riskloom.functions.search import count_at_most
 
 # Rows of one bucket; a bucket is one task of the final window.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets, which bounds the sample and the boundary table.
-MAX_BUCKETS = 16_384
 # Sampled keys per bucket boundary.
 OVERSAMPLE = 16
 
@@ -29,27 +27,22 @@ _BUCKET = "_rt_bucket"
 _KEY = "_rt_key"
 
 
-def _bucket_bounds(d: DataFrame, group_cols: list[str], n_rows: int, n_buckets: int, seed: int) -> DataFrame:
-    """Per group, a sorted array of bucket boundaries from a seeded sample.
+def _bucket_of(d: DataFrame, group_cols: list[str], n_rows: int, n_buckets: int, seed: int) -> Column:
+    """The number of the range bucket that a row's (group, key) falls in.
 
-    The sample holds about n_buckets * OVERSAMPLE keys in total, so the
-    collected boundaries are bounded by MAX_BUCKETS whatever the table size.
-    They are collected once and rebuilt as a local table so that every later
-    use of the bucketing sees the same boundaries.
+    The boundaries come from a seeded sample of about OVERSAMPLE keys per
+    bucket. They are collected once and stand in the plan as one constant, so
+    every use sees the same buckets, no row carries them, and finding a row's
+    bucket takes logarithmic time.
     """
+    place = F.struct(*group_cols, _KEY)
     fraction = min(1.0, n_buckets * OVERSAMPLE / max(n_rows, 1))
-    sample = d.select(*group_cols, _KEY).sample(withReplacement=False, fraction=fraction, seed=seed)
-    picked = sample.groupBy(*group_cols).agg(F.array_sort(F.collect_list(_KEY)).alias("s")).select(
-        *group_cols,
-        F.array_distinct(F.filter("s", lambda x, i: (i % OVERSAMPLE) == (OVERSAMPLE - 1))).alias("bounds"),
-    )
-    rows = picked.collect()
-    schema = T.StructType(
-        [d.schema[g] for g in group_cols]
-        + [T.StructField("bounds", T.ArrayType(d.schema[_KEY].dataType, containsNull=False), False)]
-    )
-    spark = d.sparkSession
-    return spark.createDataFrame([tuple(r) for r in rows], schema)
+    sample = d.sample(withReplacement=False, fraction=fraction, seed=seed).select(place.alias("s"))
+    picked = sample.agg(F.array_sort(F.collect_list("s")).alias("s")).select(
+        F.array_distinct(F.filter("s", lambda x, i: (i % OVERSAMPLE) == (OVERSAMPLE - 1))).alias("bounds"))
+    size, text = picked.select(F.size("bounds"), F.to_json("bounds")).first()
+    bounds = F.from_json(F.lit(text), T.ArrayType(sample.schema["s"].dataType))
+    return count_at_most(bounds, place, size)
 
 
 def running_totals(
@@ -76,7 +69,7 @@ def running_totals(
     d = df.withColumn(_KEY, key_expr)
     if n_rows is None:
         n_rows = d.count()
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(rows_per_bucket, 1))))
+    n_buckets = max(1, math.ceil(n_rows / max(rows_per_bucket, 1)))
 
     if n_buckets == 1:
         # The whole input fits one bucket: a plain window per group.
@@ -87,17 +80,7 @@ def running_totals(
             out = out.withColumn(f"{v}_cum", F.sum(v).over(w_run)).withColumn(f"{v}_total", F.sum(v).over(w_group))
         return out.drop(_KEY)
 
-    bounds = _bucket_bounds(d, group_cols, n_rows, n_buckets, seed)
-    if group_cols:
-        bucketed = d.join(F.broadcast(bounds), on=group_cols, how="left")
-    else:
-        bucketed = d.withColumn("_rt_one", F.lit(1)).join(
-            F.broadcast(bounds.withColumn("_rt_one", F.lit(1))), on="_rt_one", how="left"
-        ).drop("_rt_one")
-    empty = F.array().cast(T.ArrayType(d.schema[_KEY].dataType))
-    bucketed = bucketed.withColumn(
-        _BUCKET, count_at_most(F.coalesce(F.col("bounds"), empty), F.col(_KEY), n_buckets)
-    ).drop("bounds")
+    bucketed = d.withColumn(_BUCKET, _bucket_of(d, group_cols, n_rows, n_buckets, seed))
 
     # Offsets: totals of all earlier buckets of the group (a small table).
     totals = bucketed.groupBy(*group_cols, _BUCKET).agg(*[F.sum(v).alias(v) for v in value_cols])
@@ -137,15 +120,12 @@ def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
     d = df.select(key_expr.alias(_KEY))
     if n_rows is None:
         n_rows = d.count()
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(rows_per_bucket, 1))))
+    n_buckets = max(1, math.ceil(n_rows / max(rows_per_bucket, 1)))
     if n_buckets == 1:
         bucketed = d.withColumn(_BUCKET, F.lit(0))
         sizes = [(0, n_rows)]
     else:
-        bounds = _bucket_bounds(d, [], n_rows, n_buckets, seed).withColumn("_rt_one", F.lit(1))
-        empty = F.array().cast(T.ArrayType(d.schema[_KEY].dataType))
-        bucketed = d.withColumn("_rt_one", F.lit(1)).join(F.broadcast(bounds), on="_rt_one", how="left").select(
-            _KEY, count_at_most(F.coalesce(F.col("bounds"), empty), F.col(_KEY), n_buckets).alias(_BUCKET))
+        bucketed = d.withColumn(_BUCKET, _bucket_of(d, [], n_rows, n_buckets, seed))
         # One row per non-empty bucket: at most n_buckets rows reach the driver.
         sizes = sorted((r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect())
     offsets, start = {}, 0

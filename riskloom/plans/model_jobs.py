@@ -43,10 +43,16 @@ def registry_root(spark: SparkSession) -> str:
     return os.path.join(output_root(spark), "riskloom", "registry")
 
 
+def _digest(rows: DataFrame) -> str:
+    return lineage_ops.table_fingerprint(rows.drop(BATCH, POSITION)).first()["digest"]
+
+
+def _short_hash(*parts) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
 def _key(train: DataFrame, config: JobConfig, training: TrainingConfig) -> str:
-    digest = lineage_ops.table_fingerprint(train.drop(BATCH, POSITION)).first()["digest"]
-    settings = repr((asdict(config.split), asdict(training.boost), asdict(training.forest)))
-    return hashlib.sha256((digest + settings).encode()).hexdigest()[:24]
+    return _short_hash(_digest(train), asdict(config.split), asdict(training.boost), asdict(training.forest))
 
 
 class Candidates:
@@ -101,8 +107,8 @@ class Candidates:
 
         rank = Window.orderBy(F.col("pr_auc").isNull(), F.col("pr_auc").desc(), F.col("candidate_order"))
         return m.select(
-            "model_name", F.col("candidate_order").cast("int"), "pr_auc", "roc_auc", "precision", "recall",
-            "tp", "fp", "fn", "tn", "estimated_business_cost",
+            "model_name", F.col("candidate_order").cast("int"), "pr_auc", "roc_auc", "precision", "recall", "f1",
+            "false_positive_rate", "false_negative_rate", "tp", "fp", "fn", "tn", "threshold", "estimated_business_cost",
             (F.row_number().over(rank) == 1).alias("promoted"),
         )
 
@@ -126,15 +132,20 @@ def register(spark: SparkSession, name: str, model_name: str, key: str) -> str:
 
 
 def promote(c: Candidates) -> tuple[DataFrame, str, str]:
-    """Compare, append the experiments table, and register the winner (once per train digest)."""
+    """Compare the candidates and register the winner, once per content of train and model_valid.
+
+    The stored comparison is read back on a rerun, so nothing is scored again.
+    """
     spark = c.spark
-    comparison = c.comparison()
-    done = os.path.join(c.root, "promotion")
+    valid = _digest(c.sliced.filter(F.col(BATCH) == "model_valid"))
+    root = os.path.join(c.root, "promotions", _short_hash(valid, asdict(c.config.costs)))
+    compared, done = os.path.join(root, "comparison"), os.path.join(root, "promotion")
     if model_ops._exists(spark, done):
         rec = spark.read.parquet(done).first()
-        return comparison, rec["model_name"], rec["promoted_model_id"]
-    rows = comparison.collect()
-    winner = [r for r in rows if r["promoted"]][0]["model_name"]
+        return spark.read.parquet(compared), rec["model_name"], rec["promoted_model_id"]
+    c.comparison().coalesce(1).write.mode("overwrite").parquet(compared)
+    comparison = spark.read.parquet(compared)
+    winner = comparison.filter("promoted").first()["model_name"]
     comparison.withColumn("run_key", F.lit(c.key)).write.mode("append").parquet(
         os.path.join(registry_root(spark), "experiments"))
     model_id = register(spark, c.training.registered_name, winner, c.key)
@@ -146,7 +157,18 @@ def promote(c: Candidates) -> tuple[DataFrame, str, str]:
 def train_promote_model(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Fit both candidates on train, compare them on model_valid and promote the best."""
     comparison, _, _ = promote(Candidates(spark, folder, config))
-    return comparison
+    return comparison.drop("f1", "false_positive_rate", "false_negative_rate", "threshold")
+
+
+def experiment_comparison(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """The candidates' full metrics on model_valid at 0.5; recorded as an experiment, but nothing is promoted."""
+    c = Candidates(spark, folder, config)
+    path = os.path.join(run_folder(spark, "experiment_comparison"), "comparison")
+    c.comparison().coalesce(1).write.parquet(path)
+    compared = spark.read.parquet(path)
+    compared.withColumn("run_key", F.lit(c.key)).write.mode("append").parquet(
+        os.path.join(registry_root(spark), "experiments"))
+    return compared
 
 
 def train_logistic(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -175,16 +197,18 @@ class Promoted:
         _, self.model_name, self.model_id = promote(self.c)
         self.bundle = self.c.bundle(self.model_name)
         self.calibration = self.c.sliced.filter(F.col(BATCH) == "calibration")
-        self._point_path = os.path.join(self.c.root, "operating_point")
 
     def operating_point(self) -> dict:
+        """The stored point for this model, calibration data and costs, chosen now if there is none."""
         spark = self.c.spark
-        if model_ops._exists(spark, self._point_path):
-            return json.loads(spark.read.parquet(self._point_path).first()["point"])
+        fp = _digest(self.calibration)
+        root = os.path.join(self.c.root, "points", _short_hash(self.model_id, fp, asdict(self.c.config.costs)))
+        path = os.path.join(root, "operating_point")
+        if model_ops._exists(spark, path):
+            return json.loads(spark.read.parquet(path).first()["point"])
         counts = metric_ops.score_counts(self.bundle.score(self.calibration)).cache()
         best = metric_ops.select_threshold(metric_ops.threshold_sweep(counts, [], self.c.config.costs)).first()
         t = float(best["threshold"])
-        fp = lineage_ops.table_fingerprint(self.calibration.drop(BATCH, POSITION)).first()["digest"]
         records = compare_thresholds(counts, t, self.c.config.costs).collect()
         counts.unpersist()
         point = {
@@ -196,7 +220,7 @@ class Promoted:
             "calibration_data_fingerprint": fp,
             "records": [r.asDict() for r in records],
         }
-        model_ops.save_operating_point(spark, point, self.c.root)
+        model_ops.save_operating_point(spark, point, root)
         return point
 
 

@@ -79,11 +79,10 @@ def monitor_production_batches(spark: SparkSession, folder: str, config: JobConf
     share = drift_ops.drifted_share(drift)
     amount = drift.filter(F.col("feature") == "Amount").select(BATCH, F.col("psi").alias("amount_psi"))
 
-    scored = scoring_ops.scored_rows(sliced, log)
-    pred_psi = score_psi(scored, "calibration", batches, config, n_rows=sizes["calibration"])
+    all_clean = scoring_ops.clean_scores(sliced, log, violations).filter(F.col("proba").isNotNull() & ~F.isnan("proba"))
+    pred_psi = score_psi(all_clean, "calibration", batches, config)
     target = drift_ops.target_drift(sliced, batches=batches)
-    clean = scoring_ops.clean_scores(sliced.filter(F.col(BATCH).isin(batches)), log, violations).filter(
-        F.col("proba").isNotNull() & ~F.isnan("proba"))
+    clean = all_clean.filter(F.col(BATCH).isin(batches) & F.col(LABEL).isNotNull())
     perf = metric_ops.classification_metrics(clean, [BATCH], config.serving.threshold, config.costs)
     n_viol = violations.filter(F.col(BATCH).isin(batches)).groupBy(BATCH).agg(
         F.countDistinct(KEY).alias("n_violations"))

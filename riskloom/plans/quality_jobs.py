@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import lineage as lineage_ops
 from riskloom.operators import quality as quality_ops
 from riskloom.operators.ordering import chronological_split
-from riskloom.plans.context import DEFAULT, JobConfig, run_folder
+from riskloom.plans.context import DEFAULT, JobConfig, output_root, run_folder
 from riskloom.schema import BATCH, DEV_SLICES, TIME, SplitParams
 from riskloom.sources.tables import read_table
 
@@ -74,22 +75,35 @@ def validate_slices(txn: DataFrame, params: SplitParams = SplitParams()) -> Data
 
 
 def slice_validation(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *, out_dir: str | None = None,
-                     strict: bool = False) -> DataFrame:
+                     strict: bool = True) -> DataFrame:
     """Validate the raw history and its development slices; the report is written before any failure.
 
     The report folder holds the verdicts and a one-row record of the data
-    fingerprint and the four split parameters. With ``strict`` the job
-    raises after writing when a check failed.
+    fingerprint and the four split parameters. The table's list of reports
+    names it, so that :func:`validation_gate` finds the newest one. The job
+    raises after writing when a check failed, unless ``strict`` is false.
     """
     txn = read_table(spark, folder, "card_txn")
     out_dir = out_dir or run_folder(spark, "slice_validation")
     write_validation_report(txn, config.split, out_dir)
+    spark.createDataFrame([(out_dir,)], "report_dir string").withColumn(
+        "written_at", F.current_timestamp()).write.mode("append").parquet(_report_list(spark, folder))
     report = spark.read.parquet(os.path.join(out_dir, "checks"))
     if strict:
         quality_ops.require_valid(report)
     return report
 
 
+def _report_list(spark: SparkSession, folder: str) -> str:
+    """Where the validation reports of a folder's history are listed."""
+    return os.path.join(output_root(spark), "riskloom", "validation", hashlib.sha256(folder.encode()).hexdigest()[:24])
+
+
+def _path_exists(spark: SparkSession, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def write_validation_report(txn: DataFrame, params: SplitParams, out_dir: str) -> None:
     spark = txn.sparkSession
     validate_slices(txn, params).write.mode("overwrite").parquet(os.path.join(out_dir, "checks"))
@@ -110,15 +124,10 @@ def gate(txn: DataFrame, params: SplitParams, report_dir: str) -> DataFrame:
     spark = txn.sparkSession
     checks_path, meta_path = os.path.join(report_dir, "checks"), os.path.join(report_dir, "meta")
 
-    def exists(p):
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
     def verdict(reason):
         return spark.createDataFrame([(reason == "ok", reason)], "admitted boolean, reason string")
 
-    if not (exists(checks_path) and exists(meta_path)):
+    if not (_path_exists(spark, checks_path) and _path_exists(spark, meta_path)):
         return verdict("no_report")
     checks = spark.read.parquet(checks_path)
     present = {r[0] for r in checks.select("dataset").distinct().collect()}
@@ -137,9 +146,11 @@ def gate(txn: DataFrame, params: SplitParams, report_dir: str) -> DataFrame:
 
 def validation_gate(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
                     report_dir: str | None = None) -> DataFrame:
-    """Gate the history for ingestion; without a stored report, validate first and gate on that report."""
+    """Gate the history for ingestion on the newest report that :func:`slice_validation` stored for it."""
     txn = read_table(spark, folder, "card_txn")
     if report_dir is None:
-        report_dir = run_folder(spark, "slice_validation")
-        write_validation_report(txn, config.split, report_dir)
+        reports = _report_list(spark, folder)
+        report_dir = reports
+        if _path_exists(spark, reports):
+            report_dir = spark.read.parquet(reports).orderBy(F.desc("written_at")).first()["report_dir"]
     return gate(txn, config.split, report_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators import decisions as decision_ops
 from riskloom.plans.context import DEFAULT, JobConfig, run_folder
@@ -43,6 +44,18 @@ def review_batches(spark: SparkSession, folder: str, config: JobConfig = DEFAULT
     return spark.read.parquet(os.path.join(out_dir, "runs"))
 
 
+def overall_status(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Worst review status per run, beside its operating point and the limits that it was judged by."""
+    reports, points = _reports(spark, folder)
+    runs = decision_ops.review_batches(reports, points, config.limits).select("run_id", F.col("status").alias("overall_status"))
+    own = points.select("run_id", F.col("calibration_pr_auc").alias("baseline_pr_auc"),
+                        F.col("threshold").alias("operating_threshold"), "promoted_model_id")
+    limits = config.limits
+    named = {"pr_auc_drop_pct": limits.pr_auc_drop_pct, "recall_floor": limits.recall_floor,
+             "warning_drift_pct": limits.drifted_features_pct / 2, "retrain_drift_pct": limits.drifted_features_pct}
+    return runs.join(own, "run_id", "left").select("*", *[F.lit(float(v)).alias(k) for k, v in named.items()])
+
+
 def run_manifest(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *, out_dir: str | None = None) -> DataFrame:
     """One manifest row per monitoring run; written to the output folder."""
     reports, points = _reports(spark, folder)

@@ -36,12 +36,23 @@ def csv_scan(spark: SparkSession, path: str, columns=None) -> DataFrame:
     becomes null instead of failing the scan, and no row is lost. Column
     order in the files does not matter.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
     names = list(columns) if columns is not None else [KEY] + [c for c in LABELED_COLUMNS]
-    missing = [c for c in names if c not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV header lacks columns: {missing}")
-    return raw.select(*[F.col(c).try_cast(INTEGER_COLUMNS.get(c, "double")).alias(c) for c in names])
+    # Files are read in groups of one header each, since a reader binds columns by place within a group.
+    named = F.lit(True)
+    for c in names:
+        named = named & F.contains("value", F.lit(c))
+    headers = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file")).filter(named)
+               .distinct().groupBy("value").agg(F.collect_set("file").alias("files")).collect())
+    out = None
+    for group in [sorted(h["files"]) for h in headers] or [path]:
+        raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+               .option("enforceSchema", False).csv(group))
+        missing = [c for c in names if c not in raw.columns]
+        if missing:
+            raise ValueError(f"CSV header lacks columns: {missing}")
+        typed = raw.select(*[F.col(c).try_cast(INTEGER_COLUMNS.get(c, "double")).alias(c) for c in names])
+        out = typed if out is None else out.unionByName(typed)
+    return out
 
 
 def verified_scan(spark: SparkSession, path: str, expected_digest: str | None = None) -> tuple[DataFrame, DataFrame]:
