@@ -38,7 +38,7 @@ from riskloom.llm.storage import written
 from riskloom.sources.tables import read_table
 
 # Upper size of a class over its lower size.
-CLASS_RATIO = 1.25
+CLASS_RATIO = 2
 # Lists of up to this many sets are settled by comparing all of their pairs.
 SHORT_LIST = 128
 # Bits of a set's sketch, which rules out most unlinked pairs before their elements are compared.
@@ -69,16 +69,24 @@ def size_classes(n: int, similarity: tuple[int, int]) -> list[tuple[int, int]]:
 
 
 def list_keys(elements: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
-    """Keys of the index lists that hold the set ``elements``."""
+    """Keys of the index lists that hold the set ``elements``.
+
+    Each difference spoils one part at most. A set with more parts in use than
+    it may have differences therefore shares one of those with every partner,
+    and needs no list of an empty part. Only a set with fewer joins these too.
+    """
     n = len(elements)
     num, den = similarity
     own = max_difference(n + n * den // num, similarity)
     keys = []
     for low, parts in size_classes(n, similarity):
         content = np.zeros(parts, dtype=np.uint64)
-        np.add.at(content, (elements % np.uint64(parts)).astype(np.int64), mix(elements ^ _SEED))
+        part = (elements % np.uint64(parts)).astype(np.int64)
+        np.add.at(content, part, mix(elements ^ _SEED))
+        used = np.unique(part)
+        used = used[: own + 1] if len(used) > own else np.union1d(used, np.arange(min(parts, own + 1)))
         place = np.arange(parts, dtype=np.uint64) + (np.uint64(low) << np.uint64(32))
-        keys.append(mix(content + mix(place))[: own + 1])
+        keys.append(mix(content + mix(place))[used])
     return np.concatenate(keys) if keys else elements
 
 
@@ -140,7 +148,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _shared(lists: DataFrame) -> DataFrame:
-    """The rows (key, path, node, n) of the lists that hold more than one set."""
+    """The rows of the lists that hold more than one set."""
     several = (lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                .filter("low <> high").select("key"))
     return lists.join(several, "key")
@@ -213,7 +221,9 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     indexed = written(_index(source, shingle_words, similarity), "set_index")
     classes = indexed.filter("n > 0").groupBy("node", "n").agg(F.min("id").alias("first_id"))
     one_each = indexed.filter("n > 0").join(classes.select("node", F.col("first_id").alias("id")), ["node", "id"])
-    lists = written(_shared(one_each.select(F.explode("keys").alias("key"), F.lit(0).cast("long").alias("path"), "node", "n")), "lists")
+    shared = _shared(one_each.select(F.explode("keys").alias("key"), "node"))
+    sizes = classes.select("node", "n")
+    lists = written(shared.join(sizes, "node").select("key", F.lit(0).cast("long").alias("path"), "node", "n"), "lists")
     if lists.isEmpty():
         return _described(indexed, None)
 
