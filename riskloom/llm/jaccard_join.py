@@ -9,9 +9,9 @@ t * (1 - J) / (1 + J). The join finds every link's component in three steps.
    part value is an index list. Before the first part on which two sets agree
    every part differs, so a set skips all lists at positions beyond the number
    of differences that it may have.
-2. Leaders. In every long list the best connected set is the leader, and only
-   the leader is compared with the others, element by element. The sets of a
-   short list are compared with each other.
+2. Leaders. In every list the best connected set is the leader, and only
+   the leader is compared with the others, element by element. In a short list
+   the sets still in different components are then compared with each other.
 3. Derived answers. A member's difference from its leader stands for the whole
    set. Two members that are close enough to the leader link by the triangle
    inequality, and one link each to the closest member states that. All other
@@ -42,7 +42,7 @@ CLASS_RATIO = 2
 # Lists of up to this many sets are settled by comparing all of their pairs.
 SHORT_LIST = 128
 # Bits of a set's sketch, which rules out most unlinked pairs before their elements are compared.
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 _SEED = np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -154,26 +154,39 @@ def _shared(lists: DataFrame) -> DataFrame:
     return lists.join(several, "key")
 
 
-def _members(lists: DataFrame, sketches: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """(path, node, n, leader, leader_n, settled): the sets to compare.
+def _led(sized: DataFrame) -> DataFrame:
+    """(path, node, n, leader, leader_n, settled): each list's sets beside its leader.
 
-    ``settled`` is true for the pairs of short lists, which need no next round.
-    In long lists the leader is the set that most others share lists with.
+    The leader is the set that most others share lists with. ``settled`` is
+    true for short lists, which need no next round.
     """
-    sized = written(lists.join(lists.groupBy("key").agg(F.count("*").alias("size")), "key"), "sized_lists")
-    short = sized.filter(F.col("size") <= SHORT_LIST).select("key", "node", "n").join(sketches, "node")
-    other = short.select("key", F.col("node").alias("leader"), F.col("n").alias("leader_n"), F.col("sketch").alias("theirs"))
+    reach = sized.groupBy("node").agg(F.sum("size").alias("reach"))
+    leaders = sized.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node", "n")).alias("top"))
+    settled = F.col("size") <= SHORT_LIST
+    return sized.join(leaders, "key").filter("node <> top.node").select(
+        F.when(settled, F.lit(0)).otherwise(F.col("path")).cast("long").alias("path"), "node", "n",
+        F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n"), settled.alias("settled")).distinct()
+
+
+def _open_pairs(sized: DataFrame, labels: DataFrame, sketches: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The pairs of short lists that are in different components and may link by their sketches, as from :func:`_led`."""
     num, den = similarity
-    apart = " + ".join(f"bit_count(sketch[{i}] ^ theirs[{i}])" for i in range(SKETCH_BITS // 64))
-    possible = F.expr(f"node < leader and ({apart}) * {den + num} <= (n + leader_n) * {den - num}")
-    pairs = short.join(other, "key").filter(possible).select(
-        F.lit(0).cast("long").alias("path"), "node", "n", "leader", "leader_n", F.lit(True).alias("settled"))
-    long = sized.filter(F.col("size") > SHORT_LIST)
-    reach = long.groupBy("node").agg(F.sum("size").alias("reach"))
-    leaders = long.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node", "n")).alias("top"))
-    led = long.join(leaders, "key").filter("node <> top.node").select(
-        "path", "node", "n", F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n"), F.lit(False))
-    return pairs.union(led).distinct()
+    short = _with_components(sized.filter(F.col("size") <= SHORT_LIST), labels)
+    spread = (short.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .filter("low <> high").select("key"))
+    one = short.join(spread, "key").join(sketches, "node").select("key", "node", "n", "component", "sketch")
+    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "sketch")])
+    apart = F.aggregate(F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                        lambda total, x: total + x)
+    return one.join(other, "key").filter(
+        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
+        & (apart * (den + num) <= (F.col("n") + F.col("other_n")) * (den - num))).select(
+        F.lit(0).cast("long").alias("path"), "node", "n", F.col("other_node").alias("leader"),
+        F.col("other_n").alias("leader_n"), F.lit(True).alias("settled")).distinct()
+
+
+def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -234,9 +247,14 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     sketches = written(sketches.select("node", "sketch").dropDuplicates(["node"]), "sketches")
     links = labels = None
     while not lists.isEmpty():
-        found = written(_differences(_members(lists, sketches, similarity), sets), "differences")
+        sized = written(lists.join(lists.groupBy("key").agg(F.count("*").alias("size")), "key"), "sized_lists")
+        found = written(_differences(_led(sized), sets), "differences")
         links = _links(found, similarity) if links is None else links.union(_links(found, similarity))
         labels = connected_components(links)
+        more = written(_differences(_open_pairs(sized, labels, sketches, similarity), sets), "differences")
+        if not more.isEmpty():
+            links = links.union(_links(more, similarity))
+            labels = connected_components(links)
         lists = written(_open_lists(found, labels, similarity), "lists")
     return _described(indexed, labels)
 
@@ -258,8 +276,7 @@ def _open_lists(found: DataFrame, labels: DataFrame, similarity: tuple[int, int]
     lists = (rows.join(rarity, ["path", "element"]).withColumn("place", F.row_number().over(order))
              .filter((F.col("place") <= reach + 1) & (F.col("holders") > 1))
              .select(F.xxhash64("path", "element").alias("key"), "path", "node", "n"))
-    named = lists.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_keys = (_with_components(lists, labels).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low <> high").select("key"))
     return lists.join(open_keys, "key")
 
