@@ -242,7 +242,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     ids = lists.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("id"))
     needed = source.join(ids, "id", "left_semi")
-    sets = written(_sets(needed, shingle_words), "sets").dropDuplicates(["node"])
+    sets = written(_sets(needed, shingle_words).dropDuplicates(["node"]), "sets")
     sketches = indexed.join(ids.withColumnRenamed("id", "first_id"), F.col("id") == F.col("first_id"), "left_semi")
     sketches = written(sketches.select("node", "sketch").dropDuplicates(["node"]), "sketches")
     links = labels = None
