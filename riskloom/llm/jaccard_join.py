@@ -149,8 +149,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _shared(lists: DataFrame) -> DataFrame:
     """The rows of the lists that hold more than one set."""
-    several = (lists.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-               .filter("low <> high").select("key"))
+    several = lists.groupBy("key").count().filter("count > 1").select("key")
     return lists.join(several, "key")
 
 
