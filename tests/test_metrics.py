@@ -14,23 +14,29 @@ def _record(spark, labels, scores, t=0.5):
     return m.classification_metrics(_scored(spark, labels, scores), [], t, Costs()).first()
 
 
-def test_perfect_ranking(spark):
-    r = _record(spark, [0, 0, 1, 1], [0.1, 0.2, 0.8, 0.9])
-    assert r["precision"] == 1.0 and r["recall"] == 1.0 and r["pr_auc"] == 1.0
+# Eight transactions, by falling score: fraud, genuine, fraud, two genuine, fraud, two genuine.
+MIXED = [1, 0, 1, 0, 0, 1, 0, 0], [0.95, 0.9, 0.6, 0.55, 0.5, 0.3, 0.2, 0.05]
 
 
-def test_one_of_each(spark):
-    r = _record(spark, [0, 0, 1, 1], [0.1, 0.8, 0.2, 0.9])
-    assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (1, 1, 1, 1)
-    assert r["false_positive_rate"] == 0.5 and r["false_negative_rate"] == 0.5
-    assert r["estimated_business_cost"] == 101.0
-    assert r["pr_auc"] == pytest.approx(5 / 6) and r["roc_auc"] == pytest.approx(0.75)
+def test_mixed_batch(spark):
+    r = _record(spark, *MIXED)
+    assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (2, 3, 1, 2)
+    assert r["precision"] == pytest.approx(2 / 5) and r["recall"] == pytest.approx(2 / 3)
+    assert r["false_positive_rate"] == pytest.approx(3 / 5) and r["false_negative_rate"] == pytest.approx(1 / 3)
+    assert r["estimated_business_cost"] == 103.0
+    # Precision where each fraud appears: 1/1, 2/3, 3/6. The frauds outrank 5, 4 and 2 of the 5 genuine rows.
+    assert r["pr_auc"] == pytest.approx((1 + 2 / 3 + 1 / 2) / 3) and r["roc_auc"] == pytest.approx(11 / 15)
 
 
-def test_one_class_gives_null_areas(spark):
-    r = _record(spark, [0, 0], [0.1, 0.9])
+def test_nothing_flagged(spark):
+    r = _record(spark, *MIXED, t=0.99)
+    assert r["precision"] == 0.0 and r["recall"] == 0.0 and r["estimated_business_cost"] == 300.0
+
+
+def test_only_frauds_give_null_areas(spark):
+    r = _record(spark, [1, 1, 1], [0.7, 0.4, 0.1])
     assert r["pr_auc"] is None and r["roc_auc"] is None
-    assert r["precision"] == 0.0 and r["recall"] == 0.0
+    assert r["precision"] == 1.0 and r["recall"] == pytest.approx(1 / 3)
 
 
 def test_tied_scores_enter_together(spark):
@@ -39,10 +45,10 @@ def test_tied_scores_enter_together(spark):
 
 
 def test_lowest_least_cost_threshold(spark):
-    counts = m.score_counts(_scored(spark, [0, 0, 0, 1], [0.1, 0.2, 0.4, 0.45]))
+    # From 0.06 to 0.30 both frauds are caught for four false alarms; below that there is a fifth.
+    counts = m.score_counts(_scored(spark, [0, 1, 0, 0, 1, 0, 0], [0.05, 0.3, 0.35, 0.5, 0.72, 0.74, 0.9]))
     best = m.select_threshold(m.threshold_sweep(counts, [], Costs())).first()
-    assert best["threshold"] == pytest.approx(0.41) and best["cost"] == 0.0
-    assert best["threshold"] == m.GRID[40]
+    assert best["threshold"] == m.GRID[5] and best["cost"] == 4.0
 
 
 def test_grid_is_double_arithmetic():
