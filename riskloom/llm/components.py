@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.storage import written
+from riskloom.llm.storage import discard, written
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,8 +17,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     both = written(links.select(F.col(a).alias("node"), F.col(b).alias("other"))
                    .union(links.select(F.col(b), F.col(a))).distinct(), "links")
-    labels = written(both.groupBy("node").agg(F.min("other").alias("other"))
-                     .select("node", F.least("node", "other").alias("component")), "labels")
+    stored = labels = written(both.groupBy("node").agg(F.min("other").alias("other"))
+                              .select("node", F.least("node", "other").alias("component")), "labels")
     while True:
         near = (both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("theirs")), "other")
                 .groupBy("node").agg(F.min("theirs").alias("theirs")))
@@ -27,6 +27,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         step = written(lower.join(jump, "component")
                        .select("node", F.least("component", "further").alias("component"), "was"), "labels")
-        labels = step.select("node", "component")
+        discard(stored)
+        stored, labels = step, step.select("node", "component")
         if step.filter("component <> was").isEmpty():
+            discard(both)
             return labels

@@ -29,12 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.hashing import mix, shingles, word_hashes
-from riskloom.llm.storage import written
+from riskloom.llm.storage import discard, written
 from riskloom.sources.tables import read_table
 
 # Upper size of a class over its lower size.
@@ -148,40 +148,57 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _shared(lists: DataFrame) -> DataFrame:
-    """The rows of the lists that hold more than one set."""
-    several = lists.groupBy("key").count().filter("count > 1").select("key")
+    """The rows of the lists that hold more than one set.
+
+    Most lists hold a single one, so the keys of the others are stored first:
+    with their size known, Spark can broadcast them while they are few.
+    """
+    several = written(lists.groupBy("key").count().filter("count > 1").select("key"), "shared_keys")
     return lists.join(several, "key")
 
 
-def _led(sized: DataFrame) -> DataFrame:
+def _may_link(a: str, b: str, similarity: tuple[int, int]) -> Column:
+    """Whether the sets in the structs ``a`` and ``b`` (n, sketch) may link by their sizes and sketches."""
+    num, den = similarity
+    most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (den - num)
+    apart = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, x: total + x)
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) * (den + num) <= most) & (apart * (den + num) <= most)
+
+
+def _led(sized: DataFrame, sketches: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """(path, node, n, leader, leader_n, settled): each list's sets beside its leader.
 
     The leader is the set that most others share lists with. ``settled`` is
-    true for short lists, which need no next round.
+    true for short lists, which need no next round. Their sets are left out
+    where the sketches show that they do not link with the leader.
     """
     reach = sized.groupBy("node").agg(F.sum("size").alias("reach"))
     leaders = sized.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node", "n")).alias("top"))
     settled = F.col("size") <= SHORT_LIST
-    return sized.join(leaders, "key").filter("node <> top.node").select(
-        F.when(settled, F.lit(0)).otherwise(F.col("path")).cast("long").alias("path"), "node", "n",
-        F.col("top.node").alias("leader"), F.col("top.n").alias("leader_n"), settled.alias("settled")).distinct()
+    pairs = sized.join(leaders, "key").filter("node <> top.node").select(
+        F.when(settled, F.lit(0)).otherwise(F.col("path")).cast("long").alias("path"), "node",
+        F.col("top.node").alias("leader"), settled.alias("settled")).distinct()
+    own = sketches.select("node", F.struct("n", "sketch").alias("own"))
+    top = own.select(F.col("node").alias("leader"), F.col("own").alias("top"))
+    return pairs.join(own, "node").join(top, "leader").filter(
+        ~F.col("settled") | _may_link("own", "top", similarity)).select(
+        "path", "node", "own.n", "leader", F.col("top.n").alias("leader_n"), "settled")
 
 
 def _open_pairs(sized: DataFrame, labels: DataFrame, sketches: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """The pairs of short lists that are in different components and may link by their sketches, as from :func:`_led`."""
-    num, den = similarity
     short = _with_components(sized.filter(F.col("size") <= SHORT_LIST), labels)
     spread = (short.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .filter("low <> high").select("key"))
-    one = short.join(spread, "key").join(sketches, "node").select("key", "node", "n", "component", "sketch")
-    other = one.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "sketch")])
-    apart = F.aggregate(F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
-                        lambda total, x: total + x)
+    one = (short.select("key", "node", "component").join(spread, "key").join(sketches, "node")
+           .select("key", F.struct("node", "n", "component", "sketch").alias("one")))
+    other = one.withColumnRenamed("one", "other")
     return one.join(other, "key").filter(
-        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
-        & (apart * (den + num) <= (F.col("n") + F.col("other_n")) * (den - num))).select(
-        F.lit(0).cast("long").alias("path"), "node", "n", F.col("other_node").alias("leader"),
-        F.col("other_n").alias("leader_n"), F.lit(True).alias("settled")).distinct()
+        (F.col("one.node") < F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
+        & _may_link("one", "other", similarity)).select(
+        F.lit(0).cast("long").alias("path"), "one.node", "one.n", F.col("other.node").alias("leader"),
+        F.col("other.n").alias("leader_n"), F.lit(True).alias("settled")).distinct()
 
 
 def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -198,6 +215,17 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
                     F.when(~F.col("settled"), F.col("apart")).alias("apart")))
 
 
+def _compared(pairs: DataFrame, source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """:func:`_differences` of ``pairs``. Only the texts that take part are read and turned into sets."""
+    pairs = written(pairs, "pairs")
+    nodes = pairs.select("node").union(pairs.select("leader")).distinct()
+    needed = written(ids.join(nodes, "node", "left_semi").select("id"), "compared_ids")
+    sets = written(_sets(source.join(needed, "id", "left_semi"), size).dropDuplicates(["node"]), "sets")
+    found = written(_differences(pairs, sets), "differences")
+    discard(pairs, needed, sets)
+    return found
+
+
 def _links(found: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Links (a, b) that the differences prove.
 
@@ -231,31 +259,38 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     indexed = written(_index(source, shingle_words, similarity), "set_index")
-    classes = indexed.filter("n > 0").groupBy("node", "n").agg(F.min("id").alias("first_id"))
-    one_each = indexed.filter("n > 0").join(classes.select("node", F.col("first_id").alias("id")), ["node", "id"])
-    shared = _shared(one_each.select(F.explode("keys").alias("key"), "node"))
-    sizes = classes.select("node", "n")
-    lists = written(shared.join(sizes, "node").select("key", F.lit(0).cast("long").alias("path"), "node", "n"), "lists")
+    rows = written(indexed.select("id", "n", "node"), "set_sizes")
+    ids = written(rows.filter("n > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")), "set_ids")
+    first = ids.withColumnRenamed("id", "first_id")
+    repeats = written(rows.join(first, "node").filter("id <> first_id").select("id", "node"), "repeated_sets")
+    one_each = indexed.filter("n > 0 and id is not null").join(repeats, ["id", "node"], "left_anti")
+    lists = written(_shared(one_each.select(F.explode("keys").alias("key"), "node", "n")).select(
+        "key", F.lit(0).cast("long").alias("path"), "node", "n"), "lists")
     if lists.isEmpty():
-        return _described(indexed, None)
+        discard(indexed, ids, repeats, lists)
+        return _described(rows, None)
 
-    ids = lists.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("id"))
-    needed = source.join(ids, "id", "left_semi")
-    sets = written(_sets(needed, shingle_words).dropDuplicates(["node"]), "sets")
-    sketches = indexed.join(ids.withColumnRenamed("id", "first_id"), F.col("id") == F.col("first_id"), "left_semi")
-    sketches = written(sketches.select("node", "sketch").dropDuplicates(["node"]), "sketches")
+    listed = lists.select("node").distinct()
+    sketches = written(one_each.select("node", "n", "sketch").join(listed, "node", "left_semi")
+                       .dropDuplicates(["node"]), "sketches")
+    discard(indexed, repeats)
     links = labels = None
     while not lists.isEmpty():
         sized = written(lists.join(lists.groupBy("key").agg(F.count("*").alias("size")), "key"), "sized_lists")
-        found = written(_differences(_led(sized), sets), "differences")
-        links = _links(found, similarity) if links is None else links.union(_links(found, similarity))
+        discard(lists)
+        found = _compared(_led(sized, sketches, similarity), source, ids, shingle_words)
+        proven = written(_links(found, similarity), "proven_links")
+        links = proven if links is None else links.union(proven)
         labels = connected_components(links)
-        more = written(_differences(_open_pairs(sized, labels, sketches, similarity), sets), "differences")
+        more = _compared(_open_pairs(sized, labels, sketches, similarity), source, ids, shingle_words)
+        discard(sized)
         if not more.isEmpty():
-            links = links.union(_links(more, similarity))
+            links = links.union(written(_links(more, similarity), "proven_links"))
             labels = connected_components(links)
         lists = written(_open_lists(found, labels, similarity), "lists")
-    return _described(indexed, labels)
+        discard(found, more)
+    discard(lists, ids, sketches)
+    return _described(rows, labels)
 
 
 def _open_lists(found: DataFrame, labels: DataFrame, similarity: tuple[int, int]) -> DataFrame:
@@ -280,8 +315,7 @@ def _open_lists(found: DataFrame, labels: DataFrame, similarity: tuple[int, int]
     return lists.join(open_keys, "key")
 
 
-def _described(indexed: DataFrame, labels: DataFrame | None) -> DataFrame:
-    rows = indexed.select("id", "n", "node")
+def _described(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
     rows = rows.withColumn("component", F.col("node")) if labels is None else (
         rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = (rows.filter("n > 0").groupBy("component").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
