@@ -51,7 +51,7 @@ def run_scoring(spark: SparkSession, arrivals_path: str, promoted: Promoted, out
                               float(point["threshold"]), promoted.model_id, out_root,
                               checkpoint=os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(out_root, "predictions")).select(*arrivals.PREDICTION_COLUMNS)
+    return arrivals.counted_rows(spark, os.path.join(out_root, "predictions")).select(*arrivals.PREDICTION_COLUMNS)
 
 
 def stream_score_arrivals(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,

@@ -127,6 +127,21 @@ def file_predictions(marked: DataFrame, score, threshold: float, model_id: str)
     )
 
 
+def replace_files(rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Replace what ``path`` holds of every file in ``files``, also where a file has no rows left.
+
+    A file's last row moves away when an earlier delivery of it arrives late in
+    another file. Each partition therefore ends with a row that is not ``counted``.
+    """
+    ends = files.withColumn("counted", F.lit(False))
+    sinks.write_batches(rows.withColumn("counted", F.lit(True)).unionByName(ends, allowMissingColumns=True), path)
+
+
+def counted_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`replace_files` keeps below ``path``."""
+    return spark.read.parquet(path).filter("counted").drop("counted")
+
+
 class ArrivalStore:
     """Raw arriving rows stored per micro-batch, and the recomputation of touched files."""
 
@@ -173,7 +188,7 @@ def monitor_stream(spark: SparkSession, source: DataFrame, baseline: DataFrame,
         marked = store.touched(batch)
         base = spark.read.parquet(baseline_path)
         sinks.write_batches(file_summaries(marked, base, params, limits), summaries)
-        sinks.write_batches(marked.filter(F.col("counted") & invalid_row(marked)).drop("counted"), quarantine)
+        replace_files(marked.filter(F.col("counted") & invalid_row(marked)), marked.select(BATCH).distinct(), quarantine)
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -192,10 +207,10 @@ def score_stream(spark: SparkSession, source: DataFrame, score, threshold: float
         marked = store.touched(batch)
         files = marked.select(BATCH).distinct()
         preds = file_predictions(marked, score, threshold, model_id)
-        sinks.write_batches(preds, predictions)
+        replace_files(preds, files, predictions)
         stored = spark.read.parquet(predictions).join(files, BATCH, "left_semi")
         sinks.write_batches(stored.groupBy(BATCH).agg(
-            F.count(F.lit(1)).alias("n_scored"), F.sum("pred").cast("long").alias("n_flagged")), flagged)
+            count_if(F.col("counted")).alias("n_scored"), count_if(F.col("pred") == 1).alias("n_flagged")), flagged)
 
     writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -59,3 +59,31 @@ def test_first_arrival_rules(spark):
             (2, "f1", t, *base), (2, "f3", t, *base)]
     marked = {(r["row_id"], r["batch"]): r["counted"] for r in arrivals.first_arrivals(spark.createDataFrame(rows, cols)).collect()}
     assert marked == {(1, "f2"): True, (1, "f1"): False, (2, "f1"): True, (2, "f3"): False}
+
+
+def test_late_first_delivery_moves_a_row_to_its_file(spark, scratch):
+    """File f2 holds one valid and one invalid row; f1, which arrived earlier, is read later and holds both as well."""
+    import datetime
+
+    early, late = datetime.datetime(2024, 3, 6, 1), datetime.datetime(2024, 3, 6, 2)
+    cols = "row_id long, batch string, arrived_at timestamp, Time double, " + ", ".join(
+        f"V{i} double" for i in range(1, 29)) + ", Amount double"
+    good, bad = (1.0,) + (0.0,) * 28 + (5.0,), (None,) + (0.0,) * 28 + (5.0,)
+    src, out = os.path.join(scratch, "late"), os.path.join(scratch, "late_out")
+
+    def deliver(name, at):
+        rows = spark.createDataFrame([(1, name, at, *good), (2, name, at, *bad)], cols)
+        rows.coalesce(1).write.parquet(os.path.join(src, name))
+        stream = stream_jobs.arrival_stream(spark, src + "/*/*.parquet")
+        arrivals.score_stream(spark, stream, lambda df: df.withColumn("proba", F.lit(0.9)), 0.5, "m:v1", out + "/scores",
+                              checkpoint=out + "/scores/checkpoint").awaitTermination()
+        baseline = arrivals.fit_baseline(spark.createDataFrame([(i, name, at, *good) for i in range(20)], cols))
+        arrivals.monitor_stream(spark, stream, baseline, out + "/monitor",
+                                checkpoint=out + "/monitor/checkpoint").awaitTermination()
+        return [[(r.row_id, r.batch) for r in arrivals.counted_rows(spark, out + path).collect()]
+                for path in ("/scores/predictions", "/monitor/quarantine")]
+
+    assert deliver("f2", late) == [[(1, "f2")], [(2, "f2")]]
+    assert deliver("f1", early) == [[(1, "f1")], [(2, "f1")]]
+    flagged = spark.read.parquet(out + "/scores/flagged_counts").select("batch", "n_scored", "n_flagged").collect()
+    assert sorted(map(tuple, flagged)) == [("f1", 1, 1), ("f2", 0, 0)]
