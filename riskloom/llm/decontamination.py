@@ -1,12 +1,11 @@
-"""Benchmark passages in documents, found with fingerprints of item-sized windows.
+"""Benchmark passages in documents, found by comparing item-sized windows.
 
 A window of a document that resembles a benchmark item shares most of the
-item's word shingles, so a few of them, the item's anchors, are enough to say
-where such windows can start: no other window can reach the similarity. Each
-window is as long as its item and gets a 64-bit SimHash. The fingerprints are
-cut into one block more than the bits that may differ, so a window and an item
-within that radius agree on a whole block and meet in a join on it. The exact
-similarity of their shingle counts decides. All of it runs as SQL expressions.
+item's word shingles, in whatever order they stand, so it holds at least one of
+a few of them, the item's anchors. Documents with an anchor are searched for
+stretches that hold enough of the item's shingles, and every window over such a
+stretch is compared with the item. Each window is as long as its item. All of
+it runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -19,9 +18,8 @@ from riskloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Bits in which the fingerprints of a window and its item may differ, and the blocks that this takes.
+# Bits in which the fingerprints of a window and its item may differ.
 RADIUS = 15
-BLOCKS = RADIUS + 1
 # Anchors up to this number (16 bytes each) are sent to every executor; more are joined by shuffle.
 BROADCAST_ANCHORS = 2_000_000
 
@@ -47,13 +45,6 @@ def simhash(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_, b: all_.bitwiseOR(vote(b)))
 
 
-def _blocks(print_col: str) -> Column:
-    """(number, value) of the fingerprint's blocks."""
-    width = 64 // BLOCKS
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(print_col, i * width).bitwiseAND(
-        F.lit((1 << width) - 1).cast("long")).alias("bits")) for i in range(BLOCKS)])
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item that it holds.
@@ -79,62 +70,81 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
 
 
 def _find(source: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    hashed = items.select("item_id", F.size("item_words").alias("n_words"), _shingle_hashes("item_words", size).alias("hashes"))
+    hashed = written(items.select("item_id", F.size("item_words").alias("n_words"), _shingle_hashes("item_words", size)
+                                  .alias("item_hashes")).withColumn("repeats", _repeats("item_hashes")), "item_shingles")
     anchors = written(_anchors(hashed), "anchors")
     if anchors.count() <= BROADCAST_ANCHORS:
-        anchors = F.broadcast(anchors)
-    places = source.filter(F.size("words") >= size).select(
-        "doc_id", "words", F.explode(F.sequence(F.lit(1), F.size("words") - size + 1)).alias("at"))
-    shingles = places.select("doc_id", "at", F.xxhash64(
-        *[F.element_at("words", F.col("at") + i) for i in range(size)]).alias("hash"))
-    starts = written(shingles.join(anchors, "hash").select(
-        "doc_id", "item_id", "n_words", F.greatest(F.lit(1), F.col("at") - F.col("offset")).alias("start")).distinct(),
-        "window_starts")
-    held = source.join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
-    windows = written(held.join(starts, "doc_id").select(
-        "doc_id", "item_id", "n_words", "start", F.slice("words", F.col("start"), F.col("n_words")).alias("window"))
-        .filter(F.size("window") >= size).withColumn("content", F.xxhash64("window")), "windows")
-    # A passage that many documents share is compared once.
-    contents = windows.groupBy("item_id", "content").agg(F.first("window").alias("window")).select(
-        "item_id", "content", _shingle_hashes("window", size).alias("hashes"))
-    similar = _similar(contents, hashed)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("first"), "n_words")).alias("best")
-    return (windows.join(similar, ["item_id", "content"]).groupBy("doc_id", "item_id").agg(best)
-            .select("doc_id", "item_id", (-F.col("best.first")).alias("start"), "best.n_words", "best.similarity"))
+        anchors, hashed = F.broadcast(anchors), F.broadcast(hashed)
+    source = source.filter(F.size("words") >= size)
+    places = source.select("doc_id", "words", F.explode(F.sequence(F.lit(1), F.size("words") - size + 1)).alias("at"))
+    shingles = places.select("doc_id", F.xxhash64(*[F.element_at("words", F.col("at") + i) for i in range(size)]).alias("hash"))
+    pairs = written(shingles.join(anchors, "hash").select("doc_id", "item_id").distinct(), "anchored")
+    held = source.join(pairs, "doc_id").select("doc_id", "item_id", _shingle_hashes("words", size).alias("hashes"))
+    # Pairs without a similar window go after the grouping: a filter before it would work out every window twice.
+    best = (held.join(hashed, "item_id").withColumn("starts", _starts()).select("doc_id", "item_id", _best_window().alias("best"))
+            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).filter("best is not null"))
+    return best.select("doc_id", "item_id", (-F.col("best.first")).alias("start"), "best.n_words", "best.similarity")
+
+
+def _repeats(hashes: str) -> Column:
+    """(hash, n) of the shingles that an item holds more than once."""
+    counted = F.transform(F.array_distinct(hashes), lambda h: F.struct(
+        h.alias("hash"), F.size(F.filter(hashes, lambda other: other == h)).alias("n")))
+    return F.filter(counted, lambda c: c["n"] > 1)
 
 
 def _anchors(hashed: DataFrame) -> DataFrame:
-    """(hash, item_id, n_words, offset): of each item, one distinct shingle more than a similar window may lack.
+    """(hash, item_id): of each item, one distinct shingle more than a similar window may lack.
 
-    Those that fewest items hold come first, and each counts at all of its places.
+    Those that fewest items hold come first.
     """
-    rows = hashed.select("item_id", "n_words", F.size("hashes").alias("total"), F.posexplode("hashes").alias("offset", "hash"))
+    rows = hashed.select("item_id", F.size("item_hashes").alias("total"), F.explode(F.array_distinct("item_hashes")).alias("hash"))
     holders = rows.groupBy("hash").agg(F.count("*").alias("holders"))
-    chosen = (rows.select("item_id", "total", "hash").distinct().join(holders, "hash")
-              .groupBy("item_id", "total").agg(F.array_sort(F.collect_list(F.struct("holders", "hash"))).alias("ranked"))
-              .select("item_id", F.explode(F.slice("ranked", F.lit(1), F.floor(
-                  F.col("total") * (1 - SIMILARITY) + 1e-9).cast("int") + 1)).alias("pick"))
-              .select("item_id", "pick.hash"))
-    return rows.join(chosen, ["item_id", "hash"]).select("hash", "item_id", "n_words", "offset")
-
-
-def _similar(contents: DataFrame, hashed: DataFrame) -> DataFrame:
-    """(item_id, content, similarity) of the windows within the radius whose similarity is high enough."""
-    left = contents.select("item_id", "content", simhash(F.col("hashes")).alias("print"))
-    right = hashed.select("item_id", simhash(F.col("hashes")).alias("item_print"))
-    near = (left.select("*", F.inline(_blocks("print")))
-            .join(right.select("*", F.inline(_blocks("item_print"))), ["item_id", "block", "bits"])
-            .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .select("item_id", "content").distinct())
-    counts = contents.join(near, ["item_id", "content"]).select(
-        "item_id", "content", F.size("hashes").alias("size"), F.explode("hashes").alias("hash")).groupBy(
-        "item_id", "content", "size", "hash").agg(F.count("*").alias("n"))
-    item_counts = hashed.select("item_id", F.size("hashes").alias("item_size"), F.explode("hashes").alias("hash")).groupBy(
-        "item_id", "item_size", "hash").agg(F.count("*").alias("item_n"))
-    shared = counts.join(item_counts, ["item_id", "hash"]).groupBy("item_id", "content", "size", "item_size").agg(
-        F.sum(F.least("n", "item_n")).alias("shared"))
-    return shared.select("item_id", "content", (F.col("shared") / (F.col("size") + F.col("item_size") - F.col("shared")))
-                         .alias("similarity")).filter(F.col("similarity") >= SIMILARITY)
+    return (rows.join(holders, "hash").groupBy("item_id", "total")
+            .agg(F.array_sort(F.collect_set(F.struct("holders", "hash"))).alias("ranked"))
+            .select("item_id", F.explode(F.slice("ranked", F.lit(1), F.floor(
+                F.col("total") * (1 - SIMILARITY) + 1e-9).cast("int") + 1)).alias("pick"))
+            .select("pick.hash", "item_id").distinct())
+
+
+def _starts() -> Column:
+    """Where the windows start that hold at least as many of the item's shingles as the similarity takes."""
+    total = F.size("item_hashes")
+    least = F.ceil(total * SIMILARITY - 1e-9).cast("int")
+    shared = F.size(F.array_intersect("hashes", "item_hashes")) + total - F.size(F.array_distinct("item_hashes"))
+    hits = F.filter(F.sequence(F.lit(1), F.size("hashes")), lambda p: F.array_contains(
+        F.col("item_hashes"), F.element_at("hashes", p)))
+    none = F.array().cast("array<int>")
+
+    def over(found: Column) -> Column:
+        """Starts of the windows over each run of ``least`` places that fits into one."""
+        runs = F.transform(F.sequence(F.lit(1), F.size(found) - least + 1), lambda i: F.struct(
+            F.element_at(found, i).alias("first"), F.element_at(found, i + least - 1).alias("last")))
+        return F.array_distinct(F.flatten(F.transform(F.filter(runs, lambda r: r["last"] - r["first"] < total), lambda r: F.sequence(
+            F.greatest(F.lit(1), r["last"] - total + 1), r["first"]))))
+
+    # A transform over one element names the places, so that they are worked out once.
+    found = F.transform(F.array(hits), lambda h: F.when(F.size(h) >= least, over(h)).otherwise(none))
+    return F.when(shared >= least, F.element_at(found, 1)).otherwise(none)
+
+
+def _best_window() -> Column:
+    """(similarity, first, n_words) of the most similar window, ``first`` being its start's negative; null if none is similar."""
+    total = F.size("item_hashes")
+
+    def compared(start: Column) -> Column:
+        window = F.slice("hashes", start, total)
+        again = F.aggregate("repeats", F.lit(0), lambda n, r: n + F.greatest(F.lit(0), F.least(
+            r["n"], F.size(F.filter(window, lambda h: h == r["hash"]))) - 1))
+        shared = F.size(F.array_intersect(window, "item_hashes")) + again
+        size = F.least(total, F.size("hashes") - start + 1)
+        return F.struct((shared / (size + total - shared)).alias("similarity"), (-start).alias("first"), F.col("n_words"))
+
+    def near(window: Column) -> Column:
+        own = simhash(F.slice("hashes", -window["first"], total))
+        return F.bit_count(own.bitwiseXOR(simhash(F.col("item_hashes")))) <= RADIUS
+
+    return F.array_max(F.filter(F.transform("starts", compared), lambda w: (w["similarity"] >= SIMILARITY) & near(w)))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,16 @@ def test_passages_are_found_despite_case_and_punctuation(spark):
     assert find_passages(spark.createDataFrame(rows, DOCS), bench.limit(0)).count() == 0
 
 
+def test_passages_are_found_with_their_sentences_in_another_order(spark):
+    item = [f"w{i}" for i in range(59)]
+    swapped = item[30:] + item[:30]
+    noise = [f"n{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(noise + swapped + noise)), (2, " ".join(noise + item[30:] + noise))], DOCS)
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    (got,) = find_passages(docs, bench).collect()
+    assert (got.doc_id, got.start, got.n_words) == (1, 41, 59) and got.similarity == pytest.approx(51 / 59)
+
+
 def test_personal_data_places_and_disclosing_words(spark):
     # Invented addresses and numbers.
     text = "é mail a.b@c.example.org+x@y.zz or 1.2.3.255, 1.2.3.256, card 4111 1111 1111 1111, +49 (30) 123456-7."
