@@ -18,8 +18,6 @@ from riskloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Bits in which the fingerprints of a window and its item may differ.
-RADIUS = 15
 # Anchors up to this number (16 bytes each) are sent to every executor; more are joined by shuffle.
 BROADCAST_ANCHORS = 2_000_000
 
@@ -34,17 +32,6 @@ def _shingle_hashes(words: str, size: int) -> Column:
     return F.transform(places, lambda p: F.xxhash64(*[F.element_at(words, p + i) for i in range(size)]))
 
 
-def simhash(hashes: Column) -> Column:
-    """64-bit fingerprint: each bit is set where it is in most of the hashes."""
-
-    def vote(bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-        return F.when(ones * 2 > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(
-            F.lit(0).cast("long"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_, b: all_.bitwiseOR(vote(b)))
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item that it holds.
@@ -140,11 +127,7 @@ def _best_window() -> Column:
         size = F.least(total, F.size("hashes") - start + 1)
         return F.struct((shared / (size + total - shared)).alias("similarity"), (-start).alias("first"), F.col("n_words"))
 
-    def near(window: Column) -> Column:
-        own = simhash(F.slice("hashes", -window["first"], total))
-        return F.bit_count(own.bitwiseXOR(simhash(F.col("item_hashes")))) <= RADIUS
-
-    return F.array_max(F.filter(F.transform("starts", compared), lambda w: (w["similarity"] >= SIMILARITY) & near(w)))
+    return F.array_max(F.filter(F.transform("starts", compared), lambda w: w["similarity"] >= SIMILARITY))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,28 @@ def test_passages_are_found_with_their_sentences_in_another_order(spark):
     assert (got.doc_id, got.start, got.n_words) == (1, 41, 59) and got.similarity == pytest.approx(51 / 59)
 
 
+def test_every_passage_at_the_threshold_is_found(spark):
+    rnd = random.Random(5)
+    items = {i: [f"w{rnd.randrange(60)}" for _ in range(rnd.randrange(40, 90))] for i in range(400)}
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    docs, want = [], {}
+    for i, item in items.items():
+        text = list(item)
+        for place in rnd.sample(range(4, len(text) - 4), len(text) // 45):
+            text[place] = "changed"
+        a, b = shingles(item), shingles(text)
+        if (similarity := (a & b).total() / (a | b).total()) >= 0.8:
+            want[i] = similarity
+        docs.append((i, " ".join(["before"] * 9 + text + ["after"] * 9)))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    got = {r.doc_id: r.similarity for r in find_passages(spark.createDataFrame(docs, DOCS), bench).collect()}
+    assert len(want) > 100 and got.keys() >= want.keys()
+    assert all(got[i] >= want[i] - 1e-9 for i in want)
+
+
 def test_personal_data_places_and_disclosing_words(spark):
     # Invented addresses and numbers.
     text = "é mail a.b@c.example.org+x@y.zz or 1.2.3.255, 1.2.3.256, card 4111 1111 1111 1111, +49 (30) 123456-7."
