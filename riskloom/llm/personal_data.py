@@ -145,9 +145,9 @@ def _disclosing_words(base: DataFrame, source: DataFrame) -> DataFrame:
     holders = (texts.select("text_key", F.explode("near.entity").alias("entity")).distinct()
                .groupBy("entity").agg(F.count("*").alias("entity_texts")))
     # Every text's words are counted, so that common words are known as such.
-    spread = (source.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    spread = (source.select("text").distinct().select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
               .filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("term_texts")))
-    total = base.count()
+    total = base.select("text_key").distinct().count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("entity_texts"))
     revealed = information + F.log2(F.col("together") / F.greatest("term_texts", "together"))
     risky = both.join(holders, "entity").join(spread, "term").filter(

@@ -144,6 +144,19 @@ def test_personal_data_places_and_disclosing_words(spark):
     assert find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def _terms(spark, texts):
+    """The words of each text that are marked as disclosing."""
+    spans = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()}
+    return [[t[s.start:s.end] for s in spans[i] if s.kind == 4] for i, t in enumerate(texts)]
+
+
+def test_copies_of_a_text_count_once_as_evidence(spark):
+    # An invented address.
+    told = [f"zorblatt has vip@corp.example on day {i}" for i in range(3)]
+    got = _terms(spark, [*told, *[told[0]] * 300, *[f"nothing here {i}" for i in range(600)]])
+    assert got[:303] == [["zorblatt"]] * 303 and not any(got[303:])
+
+
 def test_template_folds_constants_and_marks_generations():
     tree = parse("a{{ 'b' + 'c' }}{% if 1 == 2 %}no{% else %}d{% endif %}", {})
     assert tree.parts[0].parts == ("abc",)
