@@ -1,9 +1,9 @@
-"""Personal data in texts: direct identifiers, and the words around them that give them away.
+"""Personal data in texts: direct identifiers, and the words beside them that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Each
 value found is a protected entity with an information content, log2 of texts
-over texts that hold it. A word near it reveals it as far as their co-occurrence
-over the corpus tells (pointwise mutual information). Words that reveal more
+over texts that hold it. A word of the same text reveals it as far as their
+co-occurrence over the corpus tells (pointwise mutual information). Words that reveal more
 than a set share of the entity's information are marked too, and the cleaned
 text puts a general label in place of every marked span. All of it runs as SQL
 expressions.
@@ -28,8 +28,6 @@ WORD = r"\p{L}{4,}+"
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Characters on either side of an entity whose words may reveal it.
-CONTEXT = 60
 # Share of an entity's information above which a word discloses it, and texts that must hold both.
 DISCLOSURE = 0.8
 MIN_TEXTS = 3
@@ -37,8 +35,11 @@ MIN_TEXTS = 3
 _SPAN = "struct<start: int, end: int, value: string>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` as an array of (start, end, value), in characters from 0, end exclusive."""
+def located(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of ``pattern`` as an array of (start, end, value), in characters from 0, end exclusive.
+
+    With ``wanted``, only those whose value it holds for.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(f"array<{_SPAN}>").alias("spans"))
@@ -48,7 +49,10 @@ def located(text: Column, pattern: str) -> Column:
         first = state["at"] + F.length(pair["gap"])
         last = first + F.length(pair["value"])
         span = F.struct(first.alias("start"), last.alias("end"), pair["value"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(F.coalesce(state["spans"], empty), F.array(span)).alias("spans"))
+        spans = F.concat(F.coalesce(state["spans"], empty), F.array(span))
+        if wanted:
+            spans = F.when(wanted(pair["value"]), spans).otherwise(state["spans"])
+        return F.struct(last.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
@@ -105,7 +109,7 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """``doc_id`` and ``spans`` for every row: (kind, start, end), by kind as in KINDS, then terms, then start.
 
     ``kind`` is the place in KINDS, or len(KINDS) for a word that discloses an
-    entity beside it. Places are characters from 0, end exclusive. Null texts
+    entity of the same text. Places are characters from 0, end exclusive. Null texts
     count as empty. Copies of a text count once as evidence, and get the same
     spans. Other columns are ignored.
     """
@@ -113,47 +117,58 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     found = source.select("doc_id", "text", _entities(F.col("text")).alias("entities"))
 
-    def context(entity: Column) -> Column:
-        first = F.greatest(F.lit(0), entity["start"] - CONTEXT)
-        before = F.substring("text", first + 1, entity["start"] - first)
-        after = F.substring("text", entity["end"] + 1, F.lit(CONTEXT))
-        return F.concat(_words_from(before, first), _words_from(after, entity["end"]))
-
-    near = F.transform("entities", lambda e: F.struct(e["value"].alias("entity"), context(e).alias("words")))
     base = written(found.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(
         "entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
-        .alias("spans"), near.alias("near")), "entities")
+        .alias("spans"), F.array_distinct(F.transform("entities", lambda e: e["value"])).alias("entities"),
+        F.when(F.size("entities") > 0, _blanked(F.col("text"), F.col("entities"))).alias("rest")), "entities")
     terms = _disclosing_words(base, source)
     added = F.transform(F.coalesce("terms", F.array().cast("array<struct<start: int, end: int>>")), lambda t: F.struct(
         F.lit(len(KINDS)).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return base.join(terms, "text_key", "left").select("doc_id", F.concat("spans", added).alias("spans"))
 
 
-def _words_from(text: Column, at: Column) -> Column:
-    """The words of a piece of text that starts at character ``at``."""
-    return F.transform(located(text, WORD), lambda w: F.struct(
-        (w["start"] + at).alias("start"), (w["end"] + at).alias("end"), F.lower(w["value"]).alias("term")))
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of the spans, so that all other characters keep their places."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(state: Column, s: Column) -> Column:
+        first, last = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
+        return F.struct(last.alias("at"), F.concat(state["out"], F.substring(text, state["at"] + 1, first - state["at"]),
+                                                   F.repeat(F.lit(" "), last - first)).alias("out"))
+
+    return F.aggregate(ordered, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def _terms(text: str) -> Column:
+    """The different words of a text, lower-cased."""
+    return F.array_distinct(F.transform(F.split(text, r"[^\p{L}]+"), F.lower))
 
 
 def _disclosing_words(base: DataFrame, source: DataFrame) -> DataFrame:
-    """(text_key, terms): the places of words that disclose an entity near them."""
-    texts = base.filter("size(near) > 0").groupBy("text_key").agg(F.first("near").alias("near"))
-    words = texts.select("text_key", F.inline("near")).select("text_key", "entity", F.inline("words"))
-    both = words.select("text_key", "entity", "term").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("together")).filter(F.col("together") >= MIN_TEXTS)
-    both = written(both, "entity_terms")
-    holders = (texts.select("text_key", F.explode("near.entity").alias("entity")).distinct()
-               .groupBy("entity").agg(F.count("*").alias("entity_texts")))
+    """(text_key, terms): all places of the words that disclose an entity of their text."""
+    held = written(base.filter("rest is not null").select("text_key", "entities", "rest").distinct(), "entity_texts")
+    entities = held.select("text_key", F.explode("entities").alias("entity"))
+    # Entities of fewer texts can't share enough of them with any word.
+    holders = entities.groupBy("entity").agg(F.count("*").alias("entity_texts")).filter(F.col("entity_texts") >= MIN_TEXTS)
+    words = held.select("text_key", F.explode(_terms("rest")).alias("term")).filter(F.length("term") >= 4)
+    beside = entities.join(holders, "entity").join(words, "text_key")
+    both = written(beside.groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("together")).filter(
+        F.col("together") >= MIN_TEXTS), "entity_terms")
     # Every text's words are counted, so that common words are known as such.
-    spread = (source.select("text").distinct().select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    plain = source.withColumn("text_key", F.xxhash64("text")).join(held.select("text_key"), "text_key", "left_anti")
+    spread = (held.select("rest").union(plain.select("text").distinct()).select(F.explode(_terms("rest")).alias("term"))
               .filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("term_texts")))
     total = base.select("text_key").distinct().count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("entity_texts"))
-    revealed = information + F.log2(F.col("together") / F.greatest("term_texts", "together"))
-    risky = both.join(holders, "entity").join(spread, "term").filter(
-        (information > 0) & (revealed >= DISCLOSURE * information)).select("entity", "term")
-    return (words.join(risky, ["entity", "term"]).groupBy("text_key")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
+    revealed = information + F.log2(F.col("together") / F.col("term_texts"))
+    risky = written(both.join(spread, "term").filter((information > 0) & (revealed >= DISCLOSURE * information))
+                    .select("entity", "term"), "disclosing_terms")
+    marked = entities.join(words, "text_key").join(risky, ["entity", "term"]).groupBy("text_key").agg(
+        F.collect_set("term").alias("marked"))
+    places = located(F.col("rest"), WORD, lambda w: F.array_contains(F.col("marked"), F.lower(w)))
+    return held.join(marked, "text_key").select("text_key", F.transform(
+        places, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))).alias("terms"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

@@ -157,6 +157,13 @@ def test_copies_of_a_text_count_once_as_evidence(spark):
     assert got[:303] == [["zorblatt"]] * 303 and not any(got[303:])
 
 
+def test_disclosing_words_are_marked_in_the_whole_text(spark):
+    # An invented address.
+    told = [f"Zorblatt writes {'a b c ' * 40}vip@corp.example {'a b c ' * 40}so zorblatt says {i}" for i in range(3)]
+    others = [f"someone writes and says {i}" for i in range(60)]
+    assert _terms(spark, [*told, *others]) == [["Zorblatt", "zorblatt"]] * 3 + [[]] * 60
+
+
 def test_template_folds_constants_and_marks_generations():
     tree = parse("a{{ 'b' + 'c' }}{% if 1 == 2 %}no{% else %}d{% endif %}", {})
     assert tree.parts[0].parts == ("abc",)
