@@ -1,8 +1,10 @@
 """Personal data in texts: direct identifiers, and the words beside them that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Each
-value found is a protected entity with an information content, log2 of texts
-over texts that hold it. A word of the same text reveals it as far as their
+value found is a protected entity, and so are its domain or number prefix and
+its kind, because most values stand in too few texts to tell what goes with
+them. An entity has an information content, log2 of texts over texts that hold
+it. A word of the same text reveals it as far as their
 co-occurrence over the corpus tells (pointwise mutual information). Words that reveal more
 than a set share of the entity's information are marked too, and the cleaned
 text puts a general label in place of every marked span. All of it runs as SQL
@@ -31,6 +33,8 @@ TERM = "term"
 # Share of an entity's information above which a word discloses it, and texts that must hold both.
 DISCLOSURE = 0.8
 MIN_TEXTS = 3
+# What a word's texts must tell about a domain, prefix or kind, in bits: common ones meet rare words by accident.
+MIN_BITS = 10
 
 _SPAN = "struct<start: int, end: int, value: string>"
 
@@ -119,7 +123,7 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     base = written(found.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(
         "entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
-        .alias("spans"), F.array_distinct(F.transform("entities", lambda e: e["value"])).alias("entities"),
+        .alias("spans"), F.array_distinct(F.flatten(F.transform("entities", _protected))).alias("entities"),
         F.when(F.size("entities") > 0, _blanked(F.col("text"), F.col("entities"))).alias("rest")), "entities")
     terms = _disclosing_words(base, source)
     added = F.transform(F.coalesce("terms", F.array().cast("array<struct<start: int, end: int>>")), lambda t: F.struct(
@@ -127,6 +131,16 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     return base.join(terms, "text_key", "left").select("doc_id", F.concat("spans", added).alias("spans"))
 
 
+def _protected(found: Column) -> Column:
+    """What an identifier gives away: its value, its domain or number prefix, and its kind."""
+    value, digits = found["value"], _digits(found["value"])
+    kind = F.element_at(F.array(*[F.lit(k) for k in KINDS]), found["kind"] + 1)
+    group = (F.when(kind == "email", F.lower(F.substring_index(value, "@", -1))).when(kind == "ip", F.substring_index(value, ".", 2))
+             .when(kind == "card", F.substring(digits, 1, 6)).otherwise(F.substring(digits, 1, 5)))
+    return F.array(*[F.struct(F.lit(exact).alias("exact"), kind.alias("kind"), name.alias("name"))
+                     for exact, name in ((True, value), (False, group), (False, F.lit("")))])
+
+
 def _blanked(text: Column, spans: Column) -> Column:
     """``text`` with blanks in place of the spans, so that all other characters keep their places."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
@@ -162,7 +176,8 @@ def _disclosing_words(base: DataFrame, source: DataFrame) -> DataFrame:
     total = base.select("text_key").distinct().count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("entity_texts"))
     revealed = information + F.log2(F.col("together") / F.col("term_texts"))
-    risky = written(both.join(spread, "term").filter((information > 0) & (revealed >= DISCLOSURE * information))
+    sure = F.col("entity.exact") | (F.col("together") * information >= MIN_BITS)
+    risky = written(both.join(spread, "term").filter((information > 0) & (revealed >= DISCLOSURE * information) & sure)
                     .select("entity", "term"), "disclosing_terms")
     marked = entities.join(words, "text_key").join(risky, ["entity", "term"]).groupBy("text_key").agg(
         F.collect_set("term").alias("marked"))

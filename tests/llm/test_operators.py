@@ -164,6 +164,13 @@ def test_disclosing_words_are_marked_in_the_whole_text(spark):
     assert _terms(spark, [*told, *others]) == [["Zorblatt", "zorblatt"]] * 3 + [[]] * 60
 
 
+def test_words_disclose_identifiers_that_stand_in_one_text_each(spark):
+    # Invented addresses.
+    told = [f"zorblatt has user{i}@corp.example today" for i in range(4)]
+    mail = [f"someone has name{i}@host{i}.example today" for i in range(20)]
+    assert _terms(spark, [*told, *mail, *[f"someone has nothing today {i}" for i in range(60)]]) == [["zorblatt"]] * 4 + [[]] * 80
+
+
 def test_template_folds_constants_and_marks_generations():
     tree = parse("a{{ 'b' + 'c' }}{% if 1 == 2 %}no{% else %}d{% endif %}", {})
     assert tree.parts[0].parts == ("abc",)
