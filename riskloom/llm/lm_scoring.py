@@ -1,13 +1,10 @@
 """Stupid-backoff language-model scores of documents against the whole corpus.
 
-The count tables are partitioned by hash. A word pair lies with its first
-word, so one part holds c(v, w) and c(v) together and scores the pairs that
-occur often enough. The words of all other pairs go on to the unigram table,
-the next lower order. Every part adds up what it knows of each document, and
-Spark sums those parts.
-
-N-grams travel packed: one row per block of documents and part with arrays of
-entries, not one row per n-gram. Words are 40-bit codes in them.
+Documents are packed into blocks of word codes. Each block counts its own
+n-grams of every order first, so the count tables get one entry per n-gram and
+block, however often it occurs. The tables are partitioned by the n-gram's hash
+and send every block the corpus totals of its own n-grams, with which it scores
+its documents. No task holds all uses of a word.
 """
 
 from __future__ import annotations
@@ -19,21 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import word_hashes
+from riskloom.llm.hashing import mix, word_hashes
 from riskloom.llm.storage import written
 from riskloom.sources.tables import read_table
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-# Characters of text whose n-grams one part of a count table holds, on average.
-PART_CHARS = 32_000_000
+# Words of the longest n-grams.
+ORDER = 3
+# Characters of text whose n-grams one part of the count tables holds, on average.
+PART_CHARS = 8_000_000
+BLOCK_DOCS = 2000
 _CODE = np.uint64((1 << 40) - 1)
 # Stands before a text's first word.
 _START = np.uint64(1)
+_RATIO = np.uint64(0x9E3779B97F4A7C17)
 _SCORES = "doc_id long, n_words long, log_score double"
+_BLOCKS = "ids binary, lengths binary, words binary, n_words long"
+_COUNTS = "block long, part long, keys binary, n binary, ends binary"
+_TOTALS = "block long, part long, n binary, ends binary"
 
 
-def _narrow(codes: np.ndarray) -> np.ndarray:
+def _narrow(codes: np.ndarray) -> bytes:
     """40-bit codes as five bytes each."""
     return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
@@ -44,53 +48,46 @@ def _wide(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-def _pack(ids: np.ndarray, doc: np.ndarray, keys: list[np.ndarray], parts: int) -> Iterator[dict]:
-    """One row per part of the first key: run-coded keys, and each entry's document.
-
-    All but the last key are sorted and stored once per run, with the runs' lengths.
-    """
-    part = (keys[0] % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((doc, keys[0], part))
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for p in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[p]:cuts[p + 1]]
-        held, place = np.unique(doc[own], return_inverse=True)
-        first = keys[0][own]
-        starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-        yield {"part": int(p), "ids": ids[held].tobytes(), "first": _narrow(first[starts]),
-               "runs": np.diff(np.append(starts, len(own))).astype("<u4").tobytes(),
-               "second": _narrow(keys[1][own]) if len(keys) > 1 else b"", "doc": place.astype("<u4").tobytes()}
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next ones: the mostly empty high bytes compress to almost nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-_FIELDS = [("part", pa.int64()), *[(n, pa.binary()) for n in ("ids", "first", "runs", "second", "doc")]]
-_ROWS = "part long, ids binary, first binary, runs binary, second binary, doc binary"
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document ids, and for every entry: its document's place among them, its first and its second key."""
-    ids, docs, first, start = [], [], [], 0
-    for row in zip(*[table[n].to_pylist() for n in ("ids", "first", "runs", "doc")], strict=True):
-        ids.append(np.frombuffer(row[0], np.int64))
-        first.append(np.repeat(_wide(row[1]), np.frombuffer(row[2], "<u4")))
-        docs.append(np.frombuffer(row[3], "<u4").astype(np.int64) + start)
-        start += len(ids[-1])
-    known, place = np.unique(np.concatenate(ids), return_inverse=True)
-    return known, place[np.concatenate(docs)], np.concatenate(first), _wide(b"".join(table["second"].to_pylist()))
+def _grams(words: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Places in a block's texts, each text led by its mark: how many stand before it in its text, whether it is the
+    last, and per order the hash of the n-gram that ends there. Only n-grams within a text count."""
+    sizes = lengths[lengths > 0].astype(np.int64) + 1
+    first = np.cumsum(sizes) - sizes
+    depth = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    last = np.zeros(len(depth), dtype=bool)
+    last[first + sizes - 1] = True
+    text = np.full(len(depth), _START)
+    text[depth > 0] = words
+    keys = [mix(text + _RATIO)]
+    for _ in range(1, order):
+        keys.append(mix(np.roll(keys[-1], 1) * _RATIO + text))
+    return depth, last, keys
 
 
-def _sums(ids: np.ndarray, doc: np.ndarray, score: np.ndarray) -> pa.Table:
-    n = np.bincount(doc, minlength=len(ids))
-    held = n > 0
-    return pa.table({"doc_id": ids[held], "n_words": n[held], "log_score": np.bincount(doc, score, len(ids))[held]})
+def _distinct(depth: np.ndarray, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The block's different n-grams in order of hash, and the place among them of each one in turn, by order."""
+    return np.unique(np.concatenate([k[depth >= n] for n, k in enumerate(keys)]), return_inverse=True)
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", backoff: float = BACKOFF,
-                    min_count: int = MIN_COUNT) -> DataFrame:
+                    min_count: int = MIN_COUNT, order: int = ORDER) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural log, summed over the words) and ``perplexity`` per document.
 
-    A word w after v scores c(v, w) / c(v) if the pair occurs ``min_count`` times
-    in the corpus, else backoff * c(w) / N, where c(w) counts the corpus's backed-off
-    uses of w and N all of them. A text's first word follows a mark of its own.
+    A word w after the words h scores c(h, w) / c(h) if the n-gram occurs
+    ``min_count`` times in the corpus, where c(h) counts the uses of h before a
+    word. Else it scores ``backoff`` times its score after one word less, and in
+    the end c(w) / N over all N words of the corpus. h has up to ``order`` - 1
+    words; a text's first word follows a mark of its own.
     Texts without words, null ones included, have 0 words, score 0 and a null
     perplexity. Rows that share an id count as one document, null ids too. Other
     columns are ignored.
@@ -99,48 +96,73 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     parts = int((source.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1)
     missing = np.iinfo(np.int64).min
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, len(batch), BLOCK_DOCS):
+                part = batch.slice(at, BLOCK_DOCS)
                 words = [word_hashes(t.as_py()) & _CODE for t in part.column(1)]
-                before = [np.concatenate([[_START], w[:-1]]) if len(w) else w for w in words]
-                doc = np.repeat(np.arange(len(words)), [len(w) for w in words])
-                ids = part.column(0).fill_null(missing).to_numpy()
-                rows = [*_pack(ids, doc, [np.concatenate(before), np.concatenate(words)], parts)]
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(_FIELDS))
-
-    def seen(table: pa.Table) -> tuple[np.ndarray, ...]:
-        ids, doc, first, word = _unpack(table)
-        order = np.lexsort((word, first))
-        a, b = first[order], word[order]
-        new_first = np.concatenate([[True], a[1:] != a[:-1]])
-        new_pair = new_first | np.concatenate([[True], b[1:] != b[:-1]])
-        counts = [np.diff(np.append(np.flatnonzero(new), len(a)))[np.cumsum(new) - 1] for new in (new_pair, new_first)]
-        return ids, doc[order], b, *counts
-
-    def score_pairs(table: pa.Table) -> pa.Table:
-        ids, doc, _, together, first = seen(table)
-        often = together >= min_count
-        return _sums(ids, doc[often], np.log(together[often] / first[often]))
-
-    def back_off(table: pa.Table) -> pa.Table:
-        ids, doc, word, together, _ = seen(table)
-        rare = together < min_count
-        return pa.Table.from_pylist([*_pack(ids, doc[rare], [word[rare]], parts)], schema=pa.schema(_FIELDS))
-
-    def score_words(table: pa.Table) -> pa.Table:
-        ids, doc, word, _ = _unpack(table)
-        _, place, counts = np.unique(word, return_inverse=True, return_counts=True)
-        return _sums(ids, doc, np.log(counts[place]))
-
-    packed = source.mapInArrow(pairs, _ROWS)
-    frequent = written(packed.groupBy("part").applyInArrow(score_pairs, _SCORES), "pair_scores")
-    rare = written(packed.groupBy("part").applyInArrow(back_off, _ROWS).groupBy("part").applyInArrow(
-        score_words, _SCORES), "word_scores")
-    total = rare.agg(F.sum("n_words")).first()[0] or 1
-    rare = rare.withColumn("log_score", F.col("log_score") + F.col("n_words") * float(np.log(backoff / total)))
-    summed = frequent.union(rare).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+                lengths = np.array([len(w) for w in words], dtype="<u4")
+                yield pa.RecordBatch.from_pydict({
+                    "ids": [part.column(0).fill_null(missing).to_numpy().tobytes()], "lengths": [lengths.tobytes()],
+                    "words": [_narrow(np.concatenate(words))], "n_words": [int(lengths.sum())]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lengths, words in zip(*[batch[n] for n in ("block", "lengths", "words")], strict=True):
+                depth, last, keys = _grams(_wide(words.as_py()), np.frombuffer(lengths.as_py(), "<u4"), order)
+                known, place = _distinct(depth, keys)
+                n = np.bincount(place, minlength=len(known)).astype("<u4")
+                ends = np.bincount(place[np.concatenate([last[depth >= k] for k in range(order)])], minlength=len(known)).astype("<u4")
+                cuts = np.searchsorted((known >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+                held = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block.as_py()] * len(held), pa.int64()), "part": pa.array(held, pa.int64()),
+                    "keys": pa.array([_planes(np.diff(known[cuts[p]:cuts[p + 1]], prepend=np.uint64(0))) for p in held], pa.binary()),
+                    **{name: pa.array([_planes(a[cuts[p]:cuts[p + 1]]) for p in held], pa.binary())
+                       for name, a in (("n", n), ("ends", ends))}})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_from_planes(k.as_py(), "<u8"), dtype=np.uint64) for k in table["keys"]]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        out = {"block": table["block"], "part": table["part"]}
+        for name in ("n", "ends"):
+            own = np.concatenate([_from_planes(d.as_py(), "<u4") for d in table[name]])
+            total = np.bincount(place, own).astype("<i8")[place]
+            out[name] = pa.array([_planes(t) for t in np.split(total, cuts)], pa.binary())
+        return pa.table(out)
+
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        ids, lengths, words = (block[n][0].as_py() for n in ("ids", "lengths", "words"))
+        ids, lengths = np.frombuffer(ids, np.int64), np.frombuffer(lengths, "<u4")
+        depth, _, keys = _grams(_wide(words), lengths, order)
+        _, place = _distinct(depth, keys)
+        totals = totals.sort_by("part")
+        n, ends = (np.concatenate([_from_planes(d.as_py(), "<i8") for d in totals[name]])[place] for name in ("n", "ends"))
+        at, before, result = 0, None, np.zeros(len(depth))
+        for k in range(order):
+            inside = depth >= k
+            counts, uses = np.zeros(len(depth)), np.ones(len(depth))
+            counts[inside] = n[at:at + inside.sum()]
+            uses[inside] = counts[inside] - ends[at:at + inside.sum()]
+            at += inside.sum()
+            if k == 0:
+                result = np.log(counts / n_words)
+            else:
+                often = inside & (counts >= min_count)
+                result = np.where(often, np.log(np.maximum(counts, 1) / np.maximum(before, 1)), result + inside * np.log(backoff))
+            before = np.roll(uses, 1)
+        doc = np.repeat(np.arange(len(ids)), lengths)
+        held = lengths > 0
+        return pa.table({"doc_id": ids[held], "n_words": lengths[held].astype(np.int64),
+                         "log_score": np.bincount(doc, result[depth > 0], len(ids))[held]})
+
+    blocks = written(source.mapInArrow(pack, _BLOCKS).filter("n_words > 0").withColumn(
+        "block", F.monotonically_increasing_id()), "word_blocks")
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 1
+    totals = blocks.select("block", "lengths", "words").mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(add_up, _TOTALS)
+    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    summed = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     ids = source.select(F.coalesce("id", F.lit(missing)).alias("doc_id")).distinct()
     return ids.join(summed, "doc_id", "left").select(
         F.when(F.col("doc_id") != missing, F.col("doc_id")).alias("doc_id"), F.coalesce("n_words", F.lit(0)).alias("n_words"),
@@ -148,5 +170,5 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the corpus's own word pairs predict each document."""
+    """How well the corpus's own n-grams predict each document."""
     return score_documents(read_table(spark, folder, "documents"))

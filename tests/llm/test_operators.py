@@ -65,23 +65,36 @@ def test_line_dedup_odd_rows(spark):
 
 def test_lm_scores_equal_plain_counts(spark):
     rows = [(1, "the cat sat on the mat"), (2, "The cat ran"), (3, None), (4, "on the mat"), (5, "zebra")]
-    pairs, rare = Counter(), Counter()
     split = {i: ["^", *(t or "").lower().split()] for i, t in rows}
-    for w in split.values():
-        pairs.update(zip(w, w[1:]))
-    firsts = Counter(a for a, _ in pairs.elements())
-    for w in split.values():
-        rare.update(b for a, b in zip(w, w[1:]) if pairs[a, b] < 2)
+    grams = Counter(tuple(w[i:i + n]) for w in split.values() for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    uses = Counter(tuple(w[i:i + n]) for w in split.values() for n in (1, 2) for i in range(len(w) - n))
+    total = sum(len(w) - 1 for w in split.values())
+
+    def score(before, word):
+        if not before:
+            return grams[word,] / total
+        if grams[*before, word] > 1:
+            return grams[*before, word] / uses[before]
+        return 0.4 * score(before[1:], word)
+
     got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, DOCS)).collect()}
     for i, w in split.items():
-        want = sum(math.log(pairs[p] / firsts[p[0]]) if pairs[p] > 1 else math.log(0.4 * rare[p[1]] / rare.total())
-                   for p in zip(w, w[1:]))
+        want = sum(math.log(score(tuple(w[max(0, j - 2):j]), w[j])) for j in range(1, len(w)))
         assert got[i].n_words == len(w) - 1 and got[i].log_score == pytest.approx(want)
     assert got[3].perplexity is None
     assert score_documents(spark.createDataFrame(ODD, DOCS)).count() == 7
     assert score_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lm_scores_do_not_depend_on_blocks_and_parts(spark, monkeypatch):
+    rnd = random.Random(3)
+    docs = spark.createDataFrame([(i, " ".join(f"hot w{rnd.randrange(30)}" for _ in range(i % 9))) for i in range(60)], DOCS)
+    whole = {r.doc_id: r.log_score for r in score_documents(docs).collect()}
+    monkeypatch.setattr("riskloom.llm.lm_scoring.BLOCK_DOCS", 3)
+    monkeypatch.setattr("riskloom.llm.lm_scoring.PART_CHARS", 300)
+    assert {r.doc_id: r.log_score for r in score_documents(docs).collect()} == pytest.approx(whole)
+
+
 def test_passages_are_found_despite_case_and_punctuation(spark):
     rnd = random.Random(2)
     item = [f"w{rnd.randrange(900)}" for _ in range(30)]
