@@ -24,7 +24,7 @@ from riskloom.sources.tables import read_table
 
 BUCKETS = 4096
 CENTROIDS = 4
-# Labelled rows of each language that the centroids are fitted on.
+# Different labelled texts of each language that the centroids are fitted on.
 TRAINING_ROWS = 1500
 UNKNOWN = "und"
 # A text is rejected below this share of its centroid's low similarities in training.
@@ -95,20 +95,20 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
                   rows_per_language: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on up to about ``rows_per_language`` rows of every language, picked by a hash of the text.
+    """Fit on up to about ``rows_per_language`` different texts of every language, picked by a hash of the text.
 
     Rows with a null text or language are left out. Without any row left the
     model knows no language and calls every text unknown.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.filter("text is not null and lang is not null")
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()}
     spark = rows.sparkSession
     if not sizes:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0), np.ones(BUCKETS))
     rate = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows_per_language / n)])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = written(rows.filter(place < rate[F.col("lang")]), "language_sample")
+    sample = written(rows.filter(place < rate[F.col("lang")]).distinct(), "language_sample")
 
     def holders(table: pa.Table) -> pa.Table:
         held = sum((letter_counts(t) > 0).astype(np.int64) for t in table["text"].to_pylist())

@@ -236,6 +236,12 @@ def test_language_held_out_accuracy(spark):
     assert {r.lang_pred for r in identify_languages(docs.limit(3), unlearned).collect()} == {"und"}
 
 
+def test_languages_of_few_much_copied_texts_are_learned(spark):
+    rows = [("uno dos tres", "es")] * 900 + [("one two three", "en")] * 900 + [(f"eins zwei {i}", "de") for i in range(90)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=9)
+    assert set(model.languages) == {"de", "en", "es"}
+
+
 def test_toxicity_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = spark.read.parquet(folder + "/documents.parquet").join(spark.read.parquet(folder + "/labels.parquet"), "doc_id")
