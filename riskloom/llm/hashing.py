@@ -53,7 +53,11 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order; none for null or blank text."""
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    return exact_word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+
+
+def exact_word_hashes(data: bytes) -> np.ndarray:
+    """One 64-bit hash per word of ``data``, in order, with case kept."""
     starts, ends = word_bounds(data)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
