@@ -260,9 +260,14 @@ def attributions(model, df: DataFrame, inputs: list[str], names: list[str], scra
     ``inputs`` are the model's vector columns in order, ``names`` the
     reported feature names; ``saved`` is a folder holding the saved model.
     """
-    spark = df.sparkSession
-    trees, expected = compile_ensemble(model, spark, scratch, saved)
-    shared = spark.sparkContext.broadcast(trees)
+    trees, expected = compile_ensemble(model, df.sparkSession, scratch, saved)
+    return attribute_rows(df, trees, expected, inputs, names, key_col)
+
+
+def attribute_rows(df: DataFrame, trees: list[CompiledTree], expected: float, inputs: list[str], names: list[str],
+                   key_col: str = KEY) -> DataFrame:
+    """:func:`attributions` by compiled trees whose expected output is ``expected``."""
+    shared = df.sparkSession.sparkContext.broadcast(trees)
     n_features = len(inputs)
     feature_names = list(names)
 

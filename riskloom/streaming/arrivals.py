@@ -22,6 +22,7 @@ from riskloom.operators import drift as drift_ops
 from riskloom.operators.ordering import position_within
 from riskloom.schema import AMOUNT, BATCH, FEATURES, KEY, TIME, V_COLUMNS, DecisionLimits, DriftParams
 from riskloom.sources import sinks
+from riskloom.sources.tables import path_exists
 
 ARRIVED = "arrived_at"
 MICRO_BATCH = "_micro_batch"
@@ -63,6 +64,34 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     ).drop("_first")
 
 
+def baseline_psi(long_df: DataFrame, baseline: DataFrame, params: DriftParams = DriftParams()) -> DataFrame:
+    """PSI of (batch, feature, value) rows against a stored baseline; none for a feature without bins."""
+    current = drift_ops.bin_counts(long_df, baseline.select(drift_ops.FEATURE, "edges", "n_edges"), params.bins)
+    base_counts = baseline.filter(F.col("counts").isNotNull()).select(
+        F.lit("__baseline__").alias(BATCH), drift_ops.FEATURE, F.col("baseline_rows").alias("n_rows"), "counts")
+    return drift_ops.psi_from_counts(current.unionByName(base_counts), "__baseline__", params.floor)
+
+
+def feature_psi(valid: DataFrame, baseline: DataFrame, params: DriftParams = DriftParams()) -> DataFrame:
+    """PSI of every feature of every file in ``valid``, 0.0 for a feature without bins."""
+    psi = baseline_psi(drift_ops.to_long(valid, FEATURES), baseline, params)
+    all_features = F.array(*[F.lit(f) for f in FEATURES])
+    return valid.select(BATCH).distinct().select(
+        BATCH, F.explode(all_features).alias(drift_ops.FEATURE)).join(
+        psi, [BATCH, drift_ops.FEATURE], "left").select(
+        BATCH, drift_ops.FEATURE, F.coalesce("psi", F.lit(0.0)).alias("psi"))
+
+
+def drift_summary(per_feature: DataFrame, params: DriftParams = DriftParams()) -> DataFrame:
+    """Drifted share, drifted features and amount PSI of every file, from :func:`feature_psi`."""
+    return per_feature.groupBy(BATCH).agg(
+        F.count(F.lit(1)).alias("_n_features"),
+        count_if(F.col("psi") > F.lit(params.psi_threshold)).alias("n_drifted"),
+        F.max(F.when(F.col(drift_ops.FEATURE) == AMOUNT, F.col("psi"))).alias("_amount_psi"),
+    ).select(BATCH, F.round(100.0 * F.col("n_drifted") / F.col("_n_features"), 1).alias("pct_drifted_features"),
+             "n_drifted", F.round("_amount_psi", 4).alias("amount_psi"))
+
+
 def file_summaries(marked: DataFrame, baseline: DataFrame, params: DriftParams = DriftParams(),
                    limits: DecisionLimits = DecisionLimits()) -> DataFrame:
     """Per file: counted valid rows, quarantined and redelivered rows, drift and review status.
@@ -77,22 +106,7 @@ def file_summaries(marked: DataFrame, baseline: DataFrame, params: DriftParams =
         count_if(~F.col("counted")).alias("n_redelivered"),
     )
     valid = marked.filter(F.col("counted") & ~F.col("_invalid"))
-    long_df = drift_ops.to_long(valid, FEATURES)
-    current = drift_ops.bin_counts(long_df, baseline.select(drift_ops.FEATURE, "edges", "n_edges"), params.bins)
-    base_counts = baseline.filter(F.col("counts").isNotNull()).select(
-        F.lit("__baseline__").alias(BATCH), drift_ops.FEATURE, F.col("baseline_rows").alias("n_rows"), "counts")
-    psi = drift_ops.psi_from_counts(current.unionByName(base_counts), "__baseline__", params.floor)
-    all_features = F.array(*[F.lit(f) for f in FEATURES])
-    per_feature = valid.select(BATCH).distinct().select(
-        BATCH, F.explode(all_features).alias(drift_ops.FEATURE)).join(
-        psi, [BATCH, drift_ops.FEATURE], "left").select(
-        BATCH, drift_ops.FEATURE, F.coalesce("psi", F.lit(0.0)).alias("psi"))
-    drift = per_feature.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("_n_features"),
-        count_if(F.col("psi") > F.lit(params.psi_threshold)).alias("n_drifted"),
-        F.max(F.when(F.col(drift_ops.FEATURE) == AMOUNT, F.col("psi"))).alias("_amount_psi"),
-    ).select(BATCH, F.round(100.0 * F.col("n_drifted") / F.col("_n_features"), 1).alias("pct_drifted_features"),
-             "n_drifted", F.round("_amount_psi", 4).alias("amount_psi"))
+    drift = drift_summary(feature_psi(valid, baseline, params), params)
     s = counts.join(drift, BATCH, "left").withColumn("label_status", F.lit("pending")).withColumn(
         "pr_auc", F.lit(None).cast("double")).withColumn("recall", F.lit(None).cast("double"))
     codes = decision_ops.reason_codes(F.lit(1.0), limits)
@@ -178,7 +192,7 @@ def monitor_stream(spark: SparkSession, source: DataFrame, baseline: DataFrame,
     """Start the monitoring stream; summaries and quarantine are replaced per touched file."""
     store = ArrivalStore(spark, os.path.join(out_root, "store"))
     baseline_path = os.path.join(out_root, "baseline")
-    if not _exists(spark, baseline_path):
+    if not path_exists(spark, baseline_path):
         baseline.write.mode("overwrite").parquet(baseline_path)
     summaries = os.path.join(out_root, "summaries")
     quarantine = os.path.join(out_root, "quarantine")
@@ -216,8 +230,3 @@ def score_stream(spark: SparkSession, source: DataFrame, score, threshold: float
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
