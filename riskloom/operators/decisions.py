@@ -6,7 +6,7 @@ handful of small aggregates and joins keyed by run and batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.schema import DecisionLimits
@@ -91,6 +91,43 @@ def review_decision(reports: DataFrame, points: DataFrame, limits: DecisionLimit
     )
 
 
+def decision_reasons(reports: DataFrame, points: DataFrame, limits: DecisionLimits = DecisionLimits()) -> DataFrame:
+    """One row per report and reason code, with a message that names the figure behind it and the limit it broke.
+
+    ``observed`` and ``limit`` are null for codes that no figure triggers.
+    """
+    figures = reports.distinct().join(_runs_with_baseline(points), "run_id").select(
+        "report_id", "recall", F.col("pct_drifted_features").alias("pct"),
+        # A zero baseline has no decision; null keeps the division out of its way.
+        (F.lit(100.0) * (F.col("baseline_pr_auc") - F.col("pr_auc")) / F.nullif("baseline_pr_auc", F.lit(0.0))).alias("drop"))
+    drift = float(limits.drifted_features_pct)
+    # Code: the figure, its limit, and the message with the figure in place of %s.
+    measured = {
+        "PR_AUC_DROP": ("drop", "%.1f", float(limits.pr_auc_drop_pct), "PR-AUC drop {x}% exceeds {limit}%"),
+        "RECALL_BELOW_FLOOR": ("recall", "%.3f", float(limits.recall_floor), "recall {x} is below {limit}"),
+        "FEATURE_DRIFT_RETRAIN": ("pct", "%.1f", drift, "{x}% feature drift exceeds {limit}%"),
+        "FEATURE_DRIFT_WARNING": ("pct", "%.1f", drift / 2, "{x}% feature drift is in the warning band")}
+    plain = {
+        "LABELS_PENDING": "labels pending; performance rules were not evaluated",
+        "PERFORMANCE_METRICS_UNAVAILABLE": "available labels contain one class; performance rules were not evaluated",
+        "WITHIN_THRESHOLDS": "all available signals are within thresholds"}
+    observed = limit = F.lit(None).cast("double")
+    message = F.lit(None).cast("string")
+    for code, text in plain.items():
+        message = F.when(F.col("code") == code, text).otherwise(message)
+    for code, (figure, digits, bound, text) in measured.items():
+        own = F.col("code") == code
+        pattern = text.replace("%", "%%").replace("{x}", digits).replace("{limit}", f"{bound:g}")
+        observed = F.when(own, F.col(figure)).otherwise(observed)
+        limit = F.when(own, F.lit(bound)).otherwise(limit)
+        message = F.when(own, F.format_string(pattern, figure)).otherwise(message)
+    codes = review_decision(reports, points, limits).select(
+        "report_id", "run_id", "batch", "status", F.posexplode("reason_codes").alias("place", "code"))
+    return codes.join(figures, "report_id").select(
+        "report_id", (F.col("place") + 1).cast("int").alias("position"), "run_id", "batch", "status", "code",
+        message.alias("message"), observed.alias("observed"), limit.alias("limit"))
+
+
 def review_batches(reports: DataFrame, points: DataFrame, limits: DecisionLimits = DecisionLimits()) -> DataFrame:
     """Worst-case status per run: a batch takes its worst report, the run its worst batch.
 
@@ -214,23 +251,35 @@ def promote_candidate(candidates: DataFrame) -> DataFrame:
     )
 
 
-def promotion_history(candidates: DataFrame) -> DataFrame:
-    """Register winners as versions 1, 2, ... of their registered name; newest is champion.
+def new_promotions(candidates: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+    """Winners of experiments that aren't ``registered`` yet, as the next versions of their registered name.
 
     An experiment is promoted at its latest logged_at; versions follow that
     time, then the experiment id.
     """
-    from pyspark.sql import Window
-
     winners = promote_candidate(candidates)
     meta = candidates.groupBy("experiment_id").agg(F.max("logged_at").alias("promoted_at"))
     names = candidates.select("run_id", "registered_name")
-    w = winners.join(meta, "experiment_id").join(names, "run_id")
+    w = winners.join(meta, "experiment_id").join(names, "run_id").withColumn("_last", F.lit(0).cast("long"))
+    if registered is not None:
+        last = registered.groupBy("registered_name").agg(F.max("version").alias("_known"))
+        w = (w.join(registered.select("experiment_id"), "experiment_id", "left_anti").join(last, "registered_name", "left")
+             .withColumn("_last", F.coalesce("_known", "_last")))
     by_name = Window.partitionBy("registered_name").orderBy("promoted_at", "experiment_id")
-    v = w.withColumn("version", F.row_number().over(by_name).cast("long"))
-    top = Window.partitionBy("registered_name")
+    v = w.withColumn("version", F.col("_last") + F.row_number().over(by_name))
     return v.select(
         "experiment_id", "registered_name", "version",
         F.concat(F.col("registered_name"), F.lit(":v"), F.col("version").cast("string")).alias("promoted_model_id"),
-        "run_id", "model_name", "promoted_at", (F.col("version") == F.max("version").over(top)).alias("champion"),
+        "run_id", "model_name", "promoted_at",
     )
+
+
+def with_champions(promotions: DataFrame) -> DataFrame:
+    """Add ``champion``: the row holds the newest version of its registered name."""
+    newest = F.max("version").over(Window.partitionBy("registered_name"))
+    return promotions.withColumn("champion", F.col("version") == newest)
+
+
+def promotion_history(candidates: DataFrame) -> DataFrame:
+    """Register winners as versions 1, 2, ... of their registered name; newest is champion."""
+    return with_champions(new_promotions(candidates))

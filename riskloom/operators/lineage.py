@@ -10,6 +10,8 @@ schema are hashed once more. Summing is order-free and counts copies.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,12 @@ def digest_from_aggs(schema: str) -> Column:
     )
 
 
+def digest_of(schema: str, totals: dict) -> str:
+    """:func:`digest_from_aggs` for collected aggregates."""
+    parts = [schema, totals["row_count"], *[int(totals[f"_limb{i}"]) for i in range(_LIMBS)]]
+    return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """One row: row_count and digest of the table's schema and multiset of rows."""
     agg = df.agg(*fingerprint_aggs(df))

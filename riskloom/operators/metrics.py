@@ -158,10 +158,11 @@ def pr_curve(counts: DataFrame, group_cols=(), *, n_rows: int | None = None,
 
     precision = TP / (TP + FP) and recall = TP / P counting rows with score
     >= threshold; recall is 1.0 when there are no positives. The end point has
-    a null threshold, precision 1.0 and recall 0.0.
+    a null threshold, precision 1.0 and recall 0.0. Down to the first score
+    with a label there is no precision, so those scores give no point.
     """
     group_cols = list(group_cols)
-    d = _with_descending_totals(counts, group_cols, n_rows, rows_per_bucket)
+    d = _with_descending_totals(counts, group_cols, n_rows, rows_per_bucket).filter("_tp + _fp > 0")
     points = d.select(
         *group_cols,
         F.col(PROBA).alias("threshold"),

@@ -45,6 +45,17 @@ def _bucket_of(d: DataFrame, group_cols: list[str], n_rows: int, n_buckets: int,
     return count_at_most(bounds, place, size)
 
 
+def range_buckets(df: DataFrame, order_col: str, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  seed: int = 7) -> tuple[DataFrame, int]:
+    """Add ``bucket``, a number that never falls as the key rises, and return how many buckets there may be."""
+    n_rows = df.count()
+    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    if n_buckets == 1:
+        return df.withColumn("bucket", F.lit(0).cast("long")), 1
+    keyed = df.withColumn(_KEY, F.struct(order_col))
+    return keyed.withColumn("bucket", _bucket_of(keyed, [], n_rows, n_buckets, seed).cast("long")).drop(_KEY), n_buckets + 1
+
+
 def running_totals(
     df: DataFrame,
     group_cols,

@@ -35,7 +35,13 @@ def dataset_provenance(spark: SparkSession, folder: str, config: JobConfig = DEF
 
 
 def dataset_identity(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
-                     expected: dict | None = None) -> DataFrame:
-    """Prove the labeled history is the expected dataset (source, rows, positives, digest)."""
+                     expected: dict | None = None, strict: bool = False) -> DataFrame:
+    """Prove the labeled history is the expected dataset (source, rows, positives, digest).
+
+    With ``strict`` the job fails unless all four are as expected.
+    """
     prov = lineage_ops.dataset_provenance(read_table(spark, folder, "card_txn"))
-    return lineage_ops.dataset_identity(prov, expected)
+    identity = lineage_ops.dataset_identity(prov, expected)
+    if strict and (wrong := [r["field"] for r in identity.filter("not matches").collect()]):
+        raise ValueError(f"not the expected dataset: {', '.join(wrong)} differ")
+    return identity

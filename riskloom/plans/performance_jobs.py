@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import lineage as lineage_ops
 from riskloom.operators import metrics as metric_ops
 from riskloom.operators import scoring as scoring_ops
+from riskloom.operators.calibration import apply_map, isotonic_map
 from riskloom.operators.common import with_one_row
-from riskloom.plans.context import DEFAULT, JobConfig, history_slices
+from riskloom.plans.context import DEFAULT, JobConfig, history_slices, run_folder
 from riskloom.operators.ordering import SLICES_SQL
 from riskloom.schema import BATCH, KEY, LABEL, Costs
 from riskloom.sources.tables import read_table
@@ -90,20 +93,23 @@ def _calibration_choice(sliced, scored, sizes, config: JobConfig):
     return cal, counts, float(best["threshold"])
 
 
-def operating_point(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """The least-cost calibration threshold bound to its metrics, model id and data fingerprint."""
+def operating_point(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
+                    out_dir: str | None = None) -> DataFrame:
+    """The least-cost calibration threshold bound to its metrics, model id and data fingerprint; stored as one row."""
     sliced, scored, sizes = _scored(spark, folder, config)
     cal, counts, t = _calibration_choice(sliced, scored, sizes, config)
     m = metric_ops.metrics_from_counts(counts, [], t, config.costs, n_rows=sizes[CALIBRATION])
     fp = lineage_ops.table_fingerprint(sliced.filter(F.col(BATCH) == CALIBRATION).drop(BATCH, "row_position"))
-    return with_one_row(m, fp.select(F.col("digest").alias("calibration_data_fingerprint"))).select(
+    path = os.path.join(out_dir or run_folder(spark, "operating_point"), "operating_point")
+    with_one_row(m, fp.select(F.col("digest").alias("calibration_data_fingerprint"))).select(
         "threshold",
         F.lit(float(config.costs.false_negative)).alias("cost_false_negative"),
         F.lit(float(config.costs.false_positive)).alias("cost_false_positive"),
         "estimated_business_cost", "pr_auc", "roc_auc", "precision", "recall", "tp", "fp", "fn", "tn",
         F.lit(config.serving.model_id).alias("promoted_model_id"),
         "calibration_data_fingerprint",
-    )
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def threshold_comparison(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -149,13 +155,40 @@ def flagged_counts(spark: SparkSession, folder: str, config: JobConfig = DEFAULT
     return scoring_ops.flagged_counts(sliced, read_table(spark, folder, "score_log"))
 
 
-def prediction_audit(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """Every violation of the serving log against the transactions and the expected lineage."""
+def prediction_audit(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *, strict: bool = False,
+                     out_dir: str | None = None) -> DataFrame:
+    """Every violation of the serving log against the transactions and the expected lineage.
+
+    The violations are written first. With ``strict`` the job then fails if there are any.
+    """
     sliced, _ = history_slices(spark, folder, config)
-    return scoring_ops.prediction_audit(
+    path = os.path.join(out_dir or run_folder(spark, "prediction_audit"), "violations")
+    scoring_ops.prediction_audit(
         sliced, read_table(spark, folder, "score_log"),
         expected_model_id=config.serving.model_id, expected_threshold=config.serving.threshold,
-    )
+    ).write.mode("overwrite").parquet(path)
+    violations = spark.read.parquet(path)
+    if strict and (n := violations.count()):
+        raise ValueError(f"the serving log has {n} violations, listed in {path}")
+    return violations
+
+
+def recalibrate_scores(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
+                       out_dir: str | None = None) -> DataFrame:
+    """Production scores as probabilities, by an isotonic map fitted on the calibration slice.
+
+    The map is stored for later scoring, and beside it each batch's mean squared error before and after.
+    """
+    out_dir = out_dir or run_folder(spark, "recalibrate_scores")
+    _, scored, _ = _scored(spark, folder, config)
+    scored = scored.select(KEY, BATCH, LABEL, "proba")
+    map_path, scores_path = os.path.join(out_dir, "map"), os.path.join(out_dir, "scores")
+    isotonic_map(scored.filter(F.col(BATCH) == CALIBRATION)).write.parquet(map_path)
+    apply_map(scored.filter(F.col(BATCH).isin(config.batches)), spark.read.parquet(map_path)).write.parquet(scores_path)
+    stored = spark.read.parquet(scores_path)
+    stored.groupBy(BATCH).agg(*[F.avg((F.col(c) - F.col(LABEL)) ** 2).alias(name) for c, name in (
+        ("proba", "error_before"), ("calibrated_proba", "error_after"))]).write.parquet(os.path.join(out_dir, "errors"))
+    return stored.select(KEY, BATCH, "proba", "calibrated_proba")
 
 
 def threshold_by_cost_ratio(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:

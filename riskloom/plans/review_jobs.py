@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import decisions as decision_ops
 from riskloom.plans.context import DEFAULT, JobConfig, run_folder
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import path_exists, read_table
 
 
 def _reports(spark, folder):
@@ -44,6 +44,17 @@ def review_batches(spark: SparkSession, folder: str, config: JobConfig = DEFAULT
     return spark.read.parquet(os.path.join(out_dir, "runs"))
 
 
+def decision_reasons(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *, out_dir: str | None = None) -> DataFrame:
+    """The message behind every reason code of every decision; stored beside the decisions themselves."""
+    reports, points = _reports(spark, folder)
+    out_dir = out_dir or run_folder(spark, "decision_reasons")
+    decision_ops.review_decision(reports, points, config.limits).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "decisions"))
+    path = os.path.join(out_dir, "reasons")
+    decision_ops.decision_reasons(reports, points, config.limits).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def overall_status(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Worst review status per run, beside its operating point and the limits that it was judged by."""
     reports, points = _reports(spark, folder)
@@ -82,11 +93,16 @@ def promote_candidate(spark: SparkSession, folder: str, config: JobConfig = DEFA
 
 def promotion_history(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
                       out_dir: str | None = None) -> DataFrame:
-    """Versioned promotions per registered name, appended to a promotion table."""
-    history = decision_ops.promotion_history(read_table(spark, folder, "candidate_runs"))
-    out_dir = out_dir or run_folder(spark, "promotion_history")
-    history.write.mode("append").parquet(os.path.join(out_dir, "promotions"))
-    return spark.read.parquet(os.path.join(out_dir, "promotions"))
+    """Versioned promotions per registered name, from a promotion table that only grows.
+
+    Each run appends the winners of experiments that the table in ``out_dir`` doesn't hold yet, with versions that
+    carry on from it. A failed write leaves the table as it was and stops the job.
+    """
+    path = os.path.join(out_dir or run_folder(spark, "promotion_history"), "promotions")
+    stored = spark.read.parquet(path) if path_exists(spark, os.path.join(path, "_SUCCESS")) else None
+    new = decision_ops.new_promotions(read_table(spark, folder, "candidate_runs"), stored)
+    new.write.mode("append").parquet(path)
+    return decision_ops.with_champions(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------------------
@@ -145,6 +161,27 @@ d0 AS (
 
 # Oracle: decision per distinct report.
 REVIEW_DECISION_SQL = _DECISIONS_CTE + "SELECT report_id, run_id, batch, label_status, status, reason_codes FROM dec"
+# Oracle: one row per reason code, with its message.
+DECISION_REASONS_SQL = _DECISIONS_CTE + """
+, reasons AS (
+  SELECT dec.report_id, CAST(p.position AS INTEGER) AS position, dec.run_id, dec.batch, dec.status,
+         dec.reason_codes[p.position] AS code, d0.recall, d0.pct_drifted_features AS pct,
+         100.0::DOUBLE * (d0.b - d0.pr_auc) / d0.b AS pr_drop
+  FROM dec JOIN d0 USING (report_id), LATERAL (SELECT unnest(range(1, len(dec.reason_codes) + 1)) AS position) p
+)
+SELECT report_id, position, run_id, batch, status, code,
+       CASE code WHEN 'PR_AUC_DROP' THEN printf('PR-AUC drop %.1f%% exceeds 10%%', round(pr_drop, 1))
+                 WHEN 'RECALL_BELOW_FLOOR' THEN printf('recall %.3f is below 0.75', round(recall, 3))
+                 WHEN 'FEATURE_DRIFT_RETRAIN' THEN printf('%.1f%% feature drift exceeds 50%%', round(pct, 1))
+                 WHEN 'FEATURE_DRIFT_WARNING' THEN printf('%.1f%% feature drift is in the warning band', round(pct, 1))
+                 WHEN 'LABELS_PENDING' THEN 'labels pending; performance rules were not evaluated'
+                 WHEN 'PERFORMANCE_METRICS_UNAVAILABLE' THEN 'available labels contain one class; performance rules were not evaluated'
+                 ELSE 'all available signals are within thresholds' END AS message,
+       CASE code WHEN 'PR_AUC_DROP' THEN pr_drop WHEN 'RECALL_BELOW_FLOOR' THEN recall
+                 WHEN 'FEATURE_DRIFT_RETRAIN' THEN pct WHEN 'FEATURE_DRIFT_WARNING' THEN pct END AS observed,
+       CASE code WHEN 'PR_AUC_DROP' THEN 10.0::DOUBLE WHEN 'RECALL_BELOW_FLOOR' THEN 0.75::DOUBLE
+                 WHEN 'FEATURE_DRIFT_RETRAIN' THEN 50.0::DOUBLE WHEN 'FEATURE_DRIFT_WARNING' THEN 25.0::DOUBLE END AS "limit"
+FROM reasons"""
 # Oracle: reports not bound to their run's operating point.
 OPERATING_POINT_AUDIT_SQL = _DECISIONS_CTE + "SELECT report_id, problem, run_id, batch FROM audit"
 # Oracle: worst status per run.

@@ -35,6 +35,7 @@ from riskloom.plans import review_jobs
 
 CASES.update({
     "review_decision": (review_jobs.review_decision, review_jobs.REVIEW_DECISION_SQL, 1),
+    "decision_reasons": (review_jobs.decision_reasons, review_jobs.DECISION_REASONS_SQL, 2),
     "operating_point_audit": (review_jobs.operating_point_audit, review_jobs.OPERATING_POINT_AUDIT_SQL, 2),
     "review_batches": (review_jobs.review_batches, review_jobs.REVIEW_BATCHES_SQL, 1),
     "report_reconciliation": (review_jobs.report_reconciliation, review_jobs.REPORT_RECONCILIATION_SQL, 2),
