@@ -100,13 +100,13 @@ def _long_lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
-def parity_sketch(elements: np.ndarray) -> np.ndarray:
+def parity_sketch(elements: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Whether an odd number of elements falls on each bit.
 
     Two sketches differ in at most as many bits as the sets do in elements,
-    since common elements cancel out.
+    since common elements cancel out. The halves of a sketch, laid over each other, are one of half its ``bits``.
     """
-    odd = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
@@ -134,17 +134,19 @@ def _index(docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: its set's signature and elements."""
+    """Per document: its set's signature, size, elements, and a sketch with at least a bit for each of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 sets = [_element_set(t.as_py(), size) for t in batch.column(1).slice(at, 1000)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_signature(s) for s in sets], pa.int64()), _long_lists(sets)],
-                    names=["node", "elements"])
+                    [pa.array([_signature(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     _long_lists(sets),
+                     _long_lists([parity_sketch(s, max(SKETCH_BITS, 1 << len(s).bit_length())) for s in sets])],
+                    names=["node", "n", "elements", "sketch"])
 
-    return docs.mapInArrow(run, "node long, elements array<long>")
+    return docs.mapInArrow(run, "node long, n long, elements array<long>, sketch array<long>")
 
 
 def _shared(lists: DataFrame) -> DataFrame:
@@ -157,12 +159,20 @@ def _shared(lists: DataFrame) -> DataFrame:
     return lists.join(several, "key")
 
 
+def _no_longer(sketch: Column, other: Column) -> Column:
+    """``sketch``, laid over itself where it is twice as long as ``other``. Sets that differ more in size never link."""
+    half = F.size(other)
+    folded = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > half, folded).otherwise(sketch)
+
+
 def _may_link(a: str, b: str, similarity: tuple[int, int]) -> Column:
     """Whether the sets in the structs ``a`` and ``b`` (n, sketch) may link by their sizes and sketches."""
     num, den = similarity
     most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (den - num)
-    apart = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, x: total + x)
+    own, other = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    own, other = _no_longer(own, other), _no_longer(other, own)
+    apart = F.aggregate(F.zip_with(own, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) * (den + num) <= most) & (apart * (den + num) <= most)
 
 
@@ -215,14 +225,23 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
                     F.when(~F.col("settled"), F.col("apart")).alias("apart")))
 
 
-def _compared(pairs: DataFrame, source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """:func:`_differences` of ``pairs``. Only the texts that take part are read and turned into sets."""
+def _compared(pairs: DataFrame, source: DataFrame, ids: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
+    """:func:`_differences` of ``pairs``. Only the texts that take part are read and turned into sets.
+
+    A short sketch is full for a long set. Settled pairs are therefore checked again with
+    sketches as long as the sets, before the elements of those left are brought together.
+    """
     pairs = written(pairs, "pairs")
     nodes = pairs.select("node").union(pairs.select("leader")).distinct()
     needed = written(ids.join(nodes, "node", "left_semi").select("id"), "compared_ids")
     sets = written(_sets(source.join(needed, "id", "left_semi"), size).dropDuplicates(["node"]), "sets")
-    found = written(_differences(pairs, sets), "differences")
-    discard(pairs, needed, sets)
+    own = sets.filter(F.col("n") > SKETCH_BITS // 2).select("node", F.struct("n", "sketch").alias("own"))
+    top = own.select(F.col("node").alias("leader"), F.col("own").alias("top"))
+    apart = written(pairs.filter("settled").join(own, "node").join(top, "leader").filter(~_may_link("own", "top", similarity))
+                    .select("node", "leader"), "unlinked_pairs")
+    left = pairs.join(apart.withColumn("settled", F.lit(True)), ["node", "leader", "settled"], "left_anti").select(*pairs.columns)
+    found = written(_differences(left, sets.select("node", "elements")), "differences")
+    discard(pairs, needed, sets, apart)
     return found
 
 
@@ -278,11 +297,11 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     while not lists.isEmpty():
         sized = written(lists.join(lists.groupBy("key").agg(F.count("*").alias("size")), "key"), "sized_lists")
         discard(lists)
-        found = _compared(_led(sized, sketches, similarity), source, ids, shingle_words)
+        found = _compared(_led(sized, sketches, similarity), source, ids, shingle_words, similarity)
         proven = written(_links(found, similarity), "proven_links")
         links = proven if links is None else links.union(proven)
         labels = connected_components(links)
-        more = _compared(_open_pairs(sized, labels, sketches, similarity), source, ids, shingle_words)
+        more = _compared(_open_pairs(sized, labels, sketches, similarity), source, ids, shingle_words, similarity)
         discard(sized)
         if not more.isEmpty():
             links = links.union(written(_links(more, similarity), "proven_links"))

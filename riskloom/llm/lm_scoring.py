@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ MIN_COUNT = 2
 ORDER = 3
 # Characters of text whose n-grams one part of the count tables holds, on average.
 PART_CHARS = 8_000_000
-BLOCK_DOCS = 2000
+# Characters of the texts that one block holds; a longer text is a block of its own.
+BLOCK_CHARS = 2_000_000
 _CODE = np.uint64((1 << 40) - 1)
 # Stands before a text's first word.
 _START = np.uint64(1)
@@ -90,7 +92,7 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     words; a text's first word follows a mark of its own.
     Texts without words, null ones included, have 0 words, score 0 and a null
     perplexity. Rows that share an id count as one document, null ids too. Other
-    columns are ignored.
+    columns are ignored. Words are told apart by 40-bit codes: of ten million different words, about 90 share theirs.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     parts = int((source.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1)
@@ -98,8 +100,10 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK_DOCS):
-                part = batch.slice(at, BLOCK_DOCS)
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+            cuts = np.flatnonzero(np.diff(size // BLOCK_CHARS, prepend=0, append=-1))
+            for at, end in zip([0, *cuts], cuts):
+                part = batch.slice(at, end - at)
                 words = [word_hashes(t.as_py()) & _CODE for t in part.column(1)]
                 lengths = np.array([len(w) for w in words], dtype="<u4")
                 yield pa.RecordBatch.from_pydict({

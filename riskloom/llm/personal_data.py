@@ -123,9 +123,12 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     base = written(found.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(
         "entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
-        .alias("spans"), F.array_distinct(F.flatten(F.transform("entities", _protected))).alias("entities"),
-        F.when(F.size("entities") > 0, _blanked(F.col("text"), F.col("entities"))).alias("rest")), "entities")
-    terms = _disclosing_words(base, source)
+        .alias("spans")), "entities")
+    # The longest part of a text's row is the text, so it is stored once, and only where it holds an entity.
+    held = written(found.filter(F.size("entities") > 0).select(
+        F.xxhash64("text").alias("text_key"), F.array_distinct(F.flatten(F.transform("entities", _protected))).alias("entities"),
+        _blanked(F.col("text"), F.col("entities")).alias("rest")).dropDuplicates(["text_key"]), "entity_texts")
+    terms = _disclosing_words(base, held, source)
     added = F.transform(F.coalesce("terms", F.array().cast("array<struct<start: int, end: int>>")), lambda t: F.struct(
         F.lit(len(KINDS)).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return base.join(terms, "text_key", "left").select("doc_id", F.concat("spans", added).alias("spans"))
@@ -159,9 +162,8 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(F.split(text, r"[^\p{L}]+"), F.lower))
 
 
-def _disclosing_words(base: DataFrame, source: DataFrame) -> DataFrame:
+def _disclosing_words(base: DataFrame, held: DataFrame, source: DataFrame) -> DataFrame:
     """(text_key, terms): all places of the words that disclose an entity of their text."""
-    held = written(base.filter("rest is not null").select("text_key", "entities", "rest").distinct(), "entity_texts")
     entities = held.select("text_key", F.explode("entities").alias("entity"))
     # Entities of fewer texts can't share enough of them with any word.
     holders = entities.groupBy("entity").agg(F.count("*").alias("entity_texts")).filter(F.col("entity_texts") >= MIN_TEXTS)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from riskloom.llm import jaccard_join
 from riskloom.llm.jaccard_join import similar_documents
 
 
@@ -54,6 +55,29 @@ def test_components_equal_brute_force(spark, seed, size, similarity):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, size, similarity)
 
 
+def test_derived_answers_in_long_lists(spark, monkeypatch):
+    """With lists of more than four sets counting as long, members are linked by their differences from the leader."""
+    monkeypatch.setattr(jaccard_join, "SHORT_LIST", 4)
+    rows = edited_copies(5)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, similarity=(90, 100))
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, (90, 100))
+
+
+def test_sets_longer_than_a_short_sketch(spark):
+    rnd = random.Random(9)
+    shared = [f"s{i}" for i in range(900)]
+    rows = []
+    for i in range(24):
+        words = shared[: rnd.choice([0, 300, 900])] + [f"w{i // 3}.{k}" for k in range(rnd.choice([500, 1100, 1180]))]
+        for _ in range(rnd.choice([0, 20, 60])):
+            words[rnd.randrange(len(words))] = "changed"
+        rows.append((i, " ".join(words)))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = brute_force(rows, 5, (80, 100))
+    assert sorted(map(tuple, got.collect())) == expected
+    assert 0 < sum(first != doc for doc, _, first in expected) < 20
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One"), (5, "one "), (6, "one two"), (7, "ONE\ttwo"), (7, "one two"),
             (8, "x " * 50_000), (9, "long" * 50_000), (None, "one")]

@@ -90,7 +90,7 @@ def test_lm_scores_do_not_depend_on_blocks_and_parts(spark, monkeypatch):
     rnd = random.Random(3)
     docs = spark.createDataFrame([(i, " ".join(f"hot w{rnd.randrange(30)}" for _ in range(i % 9))) for i in range(60)], DOCS)
     whole = {r.doc_id: r.log_score for r in score_documents(docs).collect()}
-    monkeypatch.setattr("riskloom.llm.lm_scoring.BLOCK_DOCS", 3)
+    monkeypatch.setattr("riskloom.llm.lm_scoring.BLOCK_CHARS", 3)
     monkeypatch.setattr("riskloom.llm.lm_scoring.PART_CHARS", 300)
     assert {r.doc_id: r.log_score for r in score_documents(docs).collect()} == pytest.approx(whole)
 
