@@ -119,7 +119,8 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text", lang_col: str
     idf = spark.sparkContext.broadcast(np.log((1 + n) / (1 + held)).astype(np.float32) + 0.1)
 
     def cluster(table: pa.Table) -> pa.Table:
-        centers, low = _clusters(_vectors(table["text"].to_pylist(), idf.value), CENTROIDS)
+        # In a fixed order, since the first vectors start the clusters.
+        centers, low = _clusters(_vectors(sorted(table["text"].to_pylist()), idf.value), CENTROIDS)
         return pa.table({"lang": [table["lang"][0].as_py()] * len(low), "center": centers.astype(float).tolist(),
                          "low": low.astype(float)})
 

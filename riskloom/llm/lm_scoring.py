@@ -101,8 +101,8 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
-            cuts = np.flatnonzero(np.diff(size // BLOCK_CHARS, prepend=0, append=-1))
-            for at, end in zip([0, *cuts], cuts):
+            cuts = np.unique([0, *np.flatnonzero(np.diff(size // BLOCK_CHARS)) + 1, len(batch)])
+            for at, end in zip(cuts[:-1], cuts[1:], strict=True):
                 part = batch.slice(at, end - at)
                 words = [word_hashes(t.as_py()) & _CODE for t in part.column(1)]
                 lengths = np.array([len(w) for w in words], dtype="<u4")
