@@ -128,7 +128,7 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     held = written(found.filter(F.size("entities") > 0).select(
         F.xxhash64("text").alias("text_key"), F.array_distinct(F.flatten(F.transform("entities", _protected))).alias("entities"),
         _blanked(F.col("text"), F.col("entities")).alias("rest")).dropDuplicates(["text_key"]), "entity_texts")
-    terms = _disclosing_words(base, held, source)
+    terms = _disclosing_words(base, held, found.filter(F.size("entities") == 0).select("text"))
     added = F.transform(F.coalesce("terms", F.array().cast("array<struct<start: int, end: int>>")), lambda t: F.struct(
         F.lit(len(KINDS)).alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return base.join(terms, "text_key", "left").select("doc_id", F.concat("spans", added).alias("spans"))
@@ -162,8 +162,16 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(F.split(text, r"[^\p{L}]+"), F.lower))
 
 
-def _disclosing_words(base: DataFrame, held: DataFrame, source: DataFrame) -> DataFrame:
-    """(text_key, terms): all places of the words that disclose an entity of their text."""
+def _once_each(texts: DataFrame, base: DataFrame) -> DataFrame:
+    """The different texts of ``texts``. Only those that have copies are shuffled."""
+    copied = written(base.groupBy("text_key").count().filter("count > 1").select("text_key"), "copied_texts")
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    return keyed.join(copied, "text_key", "left_anti").select("text").union(
+        keyed.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text"))
+
+
+def _disclosing_words(base: DataFrame, held: DataFrame, plain: DataFrame) -> DataFrame:
+    """(text_key, terms): all places of the words that disclose an entity of their text; ``plain`` texts hold none."""
     entities = held.select("text_key", F.explode("entities").alias("entity"))
     # Entities of fewer texts can't share enough of them with any word.
     holders = entities.groupBy("entity").agg(F.count("*").alias("entity_texts")).filter(F.col("entity_texts") >= MIN_TEXTS)
@@ -172,8 +180,7 @@ def _disclosing_words(base: DataFrame, held: DataFrame, source: DataFrame) -> Da
     both = written(beside.groupBy("entity", "entity_texts", "term").agg(F.count("*").alias("together")).filter(
         F.col("together") >= MIN_TEXTS), "entity_terms")
     # Every text's words are counted, so that common words are known as such.
-    plain = source.withColumn("text_key", F.xxhash64("text")).join(held.select("text_key"), "text_key", "left_anti")
-    spread = (held.select("rest").union(plain.select("text").distinct()).select(F.explode(_terms("rest")).alias("term"))
+    spread = (held.select("rest").union(_once_each(plain, base)).select(F.explode(_terms("rest")).alias("term"))
               .filter(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("term_texts")))
     total = base.select("text_key").distinct().count()
     information = F.log2(F.lit(float(max(total, 1))) / F.col("entity_texts"))
