@@ -1,10 +1,11 @@
 """Feature, score and target drift of production batches against a baseline.
 
 All features are handled in one plan: the wide rows are unpivoted to
-(batch, feature, value), counted per distinct value (map-side combined, so a
-repeated value never skews a task), and ranks come from the bucketed running
-totals of :mod:`riskloom.operators.prefix`. Only edge and bin tables of a few
-rows per feature are broadcast.
+(batch, feature, value) and counted per range of values. Only the ranges that
+hold a wanted quantile, or may hold the largest distance of two distributions,
+are counted per distinct value and ordered (:func:`riskloom.operators.prefix.selected_totals`),
+so a large baseline is read a few times but never shuffled whole. Only edge and
+bin tables of a few rows per feature are broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.prefix import DEFAULT_ROWS_PER_BUCKET, running_totals
+from riskloom.operators.prefix import DEFAULT_ROWS_PER_BUCKET, selected_totals
 from riskloom.operators.common import with_one_row
 from riskloom.operators.ordering import SLICES_SQL
 from riskloom.schema import BATCH, FEATURES, LABEL, DriftParams
@@ -29,10 +30,6 @@ def to_long(df: DataFrame, features=FEATURES, *, batch_col: str = BATCH) -> Data
     ).select(BATCH, "_fv.feature", "_fv.value")
 
 
-def _value_counts(long_df: DataFrame, group_cols: list[str]) -> DataFrame:
-    return long_df.groupBy(*group_cols, VALUE).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def _floordiv(x: str, y: str) -> str:
     """SQL floor division of longs for a positive divisor (``div`` truncates)."""
     return f"(CASE WHEN ({x}) >= 0 THEN ({x}) div ({y}) ELSE -((-({x}) + ({y}) - 1) div ({y})) END)"
@@ -82,15 +79,21 @@ def edge_arrays(baseline_long: DataFrame, bins: int = 10, *, group_cols=(FEATURE
 
     With the n values sorted as x_0..x_{n-1}, quantile k (k = 0..bins) is
     x[i] + f * (x[i+1] - x[i]) with h = k(n-1)/bins, i = floor(h), f = h - i.
-    Order statistics are exact: counts per distinct value, bucketed running
-    totals, then each value run picks the target ranks it holds. Returns
-    (group..., edges array<double> ascending and distinct, n_edges).
-    ``n_rows`` is an upper bound of the input rows, when known, to size the
-    running-total buckets without a count.
+    Order statistics are exact: rows are counted per range of values, and
+    only in ranges that hold a needed rank does each value pick the target
+    ranks it holds. Returns (group..., edges array<double> ascending and
+    distinct, n_edges). ``n_rows`` is an upper bound of the input rows, when
+    known, which saves a count.
     """
     group_cols = list(group_cols)
-    counts = _value_counts(baseline_long, group_cols)
-    cum = running_totals(counts, group_cols, VALUE, ["_n"], rows_per_bucket=rows_per_bucket, n_rows=n_rows)
+
+    def holds_target(sums):
+        rank = f"(k * (_n_total - 1)) div {bins}"
+        inside = f"({rank} >= _n_cum - _n and {rank} < _n_cum) or ({rank} + 1 >= _n_cum - _n and {rank} + 1 < _n_cum)"
+        return sums.filter(f"exists(sequence(0, {bins}), k -> {inside})")
+
+    cum, _ = selected_totals(baseline_long.withColumn("_n", F.lit(1).cast("long")), group_cols, VALUE, ["_n"], holds_target,
+                             rows_per_bucket=rows_per_bucket, n_rows=n_rows)
     hits = _target_hits(cum, group_cols, bins)
     per_group = hits.groupBy(*group_cols).agg(
         F.collect_list(F.struct("k", "which", VALUE)).alias("_hits"), F.max("_n_total").alias("_n")
@@ -253,27 +256,44 @@ def ks_two_sample(sliced: DataFrame, *, baseline_batch: str = "train", batches:
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, n_rows: int | None = None) -> DataFrame:
     """Exact two-sample KS statistic and large-sample p-value per (batch, feature).
 
-    One running-totals pass per feature over the distinct values, carrying the
-    counts of the baseline and of every batch side by side, gives both
-    empirical CDFs at every value of the union. ``n_rows`` bounds the rows of
-    the baseline and batches together, when known, to size the buckets
-    without a count.
+    The counts of the baseline and of every batch stand side by side. At the
+    border of two ranges of values both distributions are known. Within a
+    range they can differ by no more than its borders allow, so only ranges
+    that may exceed the largest distance at a border are looked into.
+    ``n_rows`` bounds the rows of the baseline and batches together, when
+    known, which saves a count.
     """
     batches = list(batches)
     long_df = to_long(sliced.filter(F.col(BATCH).isin([baseline_batch] + batches)), features)
-    cols = [baseline_batch] + batches
-    names = {b: f"_c{i}" for i, b in enumerate(cols)}
-    counts = long_df.groupBy(FEATURE, VALUE).agg(
-        *[F.sum(F.when(F.col(BATCH) == b, 1).otherwise(0)).cast("long").alias(names[b]) for b in cols]
-    )
+    names = {b: f"_c{i}" for i, b in enumerate([baseline_batch] + batches)}
+    base = names[baseline_batch]
+    flags = long_df.select(FEATURE, VALUE, *[(F.col(BATCH) == b).cast("long").alias(c) for b, c in names.items()])
+
+    def share(count, name):
+        return F.try_divide(count.cast("double"), F.col(f"{name}_total"))
+
+    def distance(name):
+        return F.abs(share(F.col(f"{base}_cum"), base) - share(F.col(f"{name}_cum"), name))
+
+    def may_exceed(sums):
+        def reach(high, low):
+            return F.abs(share(F.col(f"{high}_cum"), high) - share(F.col(f"{low}_cum") - F.col(low), low))
+
+        of_feature = Window.partitionBy(FEATURE)
+        kept = sums.withColumns({f"_best{i}": F.max(distance(names[b])).over(of_feature) for i, b in enumerate(batches)})
+        open_ = F.lit(False)
+        for i, b in enumerate(batches):
+            most = F.greatest(reach(base, names[b]), reach(names[b], base))
+            open_ = open_ | F.coalesce(most > F.col(f"_best{i}"), F.lit(False))
+        return kept.filter(open_)
+
     hint = None if n_rows is None else n_rows * len(list(features))
-    cum = running_totals(counts, [FEATURE], VALUE, [names[b] for b in cols], rows_per_bucket=rows_per_bucket,
-                         n_rows=hint)
-    base_cdf = F.try_divide(F.col(f"{names[baseline_batch]}_cum").cast("double"), F.col(f"{names[baseline_batch]}_total"))
-    per_feature = cum.groupBy(FEATURE).agg(
-        *[F.max(F.abs(base_cdf - F.try_divide(F.col(f"{names[b]}_cum").cast("double"), F.col(f"{names[b]}_total")))).alias(f"_d{i}")
-          for i, b in enumerate(batches)],
-        F.max(f"{names[baseline_batch]}_total").alias("_n1"),
+    cum, ends = selected_totals(flags, [FEATURE], VALUE, list(names.values()), may_exceed, rows_per_bucket=rows_per_bucket, n_rows=hint)
+    known = cum.select(FEATURE, *[f"{c}_{kind}" for c in names.values() for kind in ("cum", "total")])
+    known = known if ends is None else known.unionByName(ends)
+    per_feature = known.groupBy(FEATURE).agg(
+        *[F.max(distance(names[b])).alias(f"_d{i}") for i, b in enumerate(batches)],
+        F.max(f"{base}_total").alias("_n1"),
         *[F.max(f"{names[b]}_total").alias(f"_n2_{i}") for i, b in enumerate(batches)],
     )
     long_stats = per_feature.select(

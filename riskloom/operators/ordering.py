@@ -136,20 +136,43 @@ def assign_slices(df: DataFrame, names: list[str], starts: list, *, time_col: st
     return df.withColumn(BATCH, batch)
 
 
+def within_slices(df: DataFrame, names: list[str], starts: list, keep: list[str], *, time_col: str = TIME) -> DataFrame:
+    """Rows whose time may lie in one of the slices ``keep``: bounds that let a scan skip files and row groups.
+
+    Neighbouring slices can share a time, which their keys tell apart, so this goes before the filter by slice.
+    """
+    time = F.col(time_col)
+    wanted = F.lit(False)
+    for name, first, after in zip(names, [None, *starts], [*starts, None]):
+        if name not in keep or (first is None and name != names[0]):
+            continue
+        if first is None and after is None:
+            return df
+        bounds = [time >= first[0]] if first is not None else []
+        bounds += [time <= after[0]] if after is not None else []
+        inside = bounds[0] & bounds[-1] if len(bounds) == 2 else bounds[0]
+        wanted = wanted | (inside if first is not None else inside | time.isNull())
+    return df.filter(wanted)
+
+
 def split_table(df: DataFrame, params: SplitParams = SplitParams(), *, positions: bool = True,
-                **kwargs) -> tuple[DataFrame, dict[str, int]]:
+                keep: list[str] | None = None, **kwargs) -> tuple[DataFrame, dict[str, int]]:
     """The split rows together with the size of every slice.
 
     With ``positions`` every row also gets its position in its slice, which
     needs the rank of every row (one shuffle of the table). Without it the
     slice follows from a few slice-start keys found by exact selection, and
     the split is a narrow projection that later jobs read without a shuffle.
+    ``keep`` leaves only the named slices, and then a scan skips what lies
+    outside of their times. The sizes are always those of all slices.
     """
     n = df.count()
     if positions:
-        return chronological_split(df, params, n_rows=n, **kwargs), batch_sizes(n, params)
-    names, starts = slice_starts(df, params, n_rows=n, **kwargs)
-    return assign_slices(df, names, starts), batch_sizes(n, params)
+        sliced = chronological_split(df, params, n_rows=n, **kwargs)
+    else:
+        names, starts = slice_starts(df, params, n_rows=n, **kwargs)
+        sliced = assign_slices(df if keep is None else within_slices(df, names, starts, keep), names, starts)
+    return sliced if keep is None else sliced.filter(F.col(BATCH).isin(keep)), batch_sizes(n, params)
 
 
 def slice_summary(sliced: DataFrame, label_col: str = LABEL) -> DataFrame:

@@ -11,6 +11,7 @@ exact whatever the boundaries are; the sample only balances the work.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Sampled keys per bucket boundary.
 OVERSAMPLE = 16
 
+# About how many buckets one pass of :func:`selected_totals` sums.
+SELECT_BUCKETS = 32_768
+
 _BUCKET = "_rt_bucket"
 _KEY = "_rt_key"
+_PART = "_rt_part"
 
 
 def _bucket_of(d: DataFrame, group_cols: list[str], n_rows: int, n_buckets: int, seed: int) -> Column:
@@ -114,6 +119,73 @@ def running_totals(
     return out.drop(_KEY, _BUCKET, *[f"_rt_off_{v}" for v in value_cols])
 
 
+def selected_totals(df: DataFrame, group_cols, order_col: str, value_cols, pick: Callable[[DataFrame], DataFrame], *,
+                    n_rows: int | None = None,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`running_totals` per distinct number, for those ranges of numbers that a question needs.
+
+    Each group's range is cut into buckets of equal width, and rows are summed
+    per bucket without a shuffle of the rows. ``pick`` gets one row per bucket
+    with ``<v>``, ``<v>_cum`` (the running total at the bucket's end) and
+    ``<v>_total``, and keeps the buckets to look into. Those are cut again
+    until few rows are left or cutting no longer helps, as when one number
+    holds most rows; only the rest is shuffled and ordered. Groups are few,
+    since all bucket sums pass through the driver.
+
+    Returns the picked numbers with their totals, and the totals at all bucket
+    ends (None for a table that fits one bucket, whose numbers all return).
+    """
+    group_cols, value_cols = list(group_cols), list(value_cols)
+    spark = df.sparkSession
+    rows = df.select(*group_cols, F.col(order_col).alias(_KEY), *value_cols, F.lit(0).alias(_PART))
+    n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows <= rows_per_bucket:
+        counts = rows.groupBy(*group_cols, F.col(_KEY).alias(order_col)).agg(*[F.sum(v).alias(v) for v in value_cols])
+        return running_totals(counts, group_cols, order_col, value_cols, n_rows=n_rows, rows_per_bucket=rows_per_bucket), None
+
+    finite = F.when(F.abs(_KEY) < F.lit(float("inf")), F.col(_KEY))
+    summed = [F.count(F.lit(1)).alias("_rt_rows"), F.min(finite).alias("_rt_low"), F.max(finite).alias("_rt_high"),
+              *[F.sum(v).cast("long").alias(v) for v in value_cols]]
+    totals = [f"{v}_{kind}" for v in value_cols for kind in ("cum", "total")]
+
+    def local(table):
+        return spark.createDataFrame(table.collect(), table.schema).coalesce(1)
+
+    parts = local(rows.groupBy(*group_cols, _PART).agg(*summed)).select(
+        *group_cols, _PART, "_rt_rows", "_rt_low", "_rt_high", *[F.col(v).alias(f"{v}_total") for v in value_cols],
+        *[F.lit(0).cast("long").alias(f"_rt_off_{v}") for v in value_cols])
+    ends, shrinking = None, True
+    while n_rows > rows_per_bucket and shrinking:
+        n_buckets = max(2, SELECT_BUCKETS // max(1, parts.count()))
+        place = F.floor(F.try_divide(F.col(_KEY) - F.col("_rt_low"), F.col("_rt_high") - F.col("_rt_low")) * n_buckets)
+        bucket = (F.when(F.col(_KEY) < F.col("_rt_low"), -1).when(F.col(_KEY) > F.col("_rt_high"), n_buckets + 1)
+                  .otherwise(F.coalesce(place, F.lit(0)))).cast("int")
+        ranges = parts.select(*group_cols, _PART, "_rt_low", "_rt_high")
+        bucketed = rows.join(F.broadcast(ranges), [*group_cols, _PART]).withColumn(_BUCKET, bucket).drop("_rt_low", "_rt_high")
+        so_far = Window.partitionBy(*group_cols, _PART).orderBy(_BUCKET)
+        sums = local(bucketed.groupBy(*group_cols, _PART, _BUCKET).agg(*summed)).join(
+            F.broadcast(parts.drop("_rt_rows", "_rt_low", "_rt_high")), [*group_cols, _PART])
+        sums = sums.withColumns({f"{v}_cum": F.col(f"_rt_off_{v}") + F.sum(v).over(so_far) for v in value_cols})
+        known = sums.select(*group_cols, *totals)
+        ends = known if ends is None else ends.unionByName(known)
+        opened = local(pick(sums).select(
+            *group_cols, _PART, _BUCKET, "_rt_rows", "_rt_low", "_rt_high", *[f"{v}_total" for v in value_cols],
+            *[(F.col(f"{v}_cum") - F.col(v)).alias(f"_rt_off_{v}") for v in value_cols],
+            F.row_number().over(Window.orderBy(*group_cols, _PART, _BUCKET)).alias("_rt_next")))
+        left = opened.agg(F.coalesce(F.sum("_rt_rows"), F.lit(0))).first()[0]
+        shrinking, n_rows = 2 * left < n_rows, left
+        rows = bucketed.join(F.broadcast(opened.select(*group_cols, _PART, _BUCKET, "_rt_next")), [*group_cols, _PART, _BUCKET]).select(
+            *group_cols, _KEY, *value_cols, F.col("_rt_next").alias(_PART))
+        parts = opened.drop(_PART, _BUCKET).withColumnRenamed("_rt_next", _PART)
+
+    counts = rows.groupBy(*group_cols, _PART, F.col(_KEY).alias(order_col)).agg(*[F.sum(v).alias(v) for v in value_cols])
+    cum = running_totals(counts, [*group_cols, _PART], order_col, value_cols, n_rows=n_rows, rows_per_bucket=rows_per_bucket)
+    offsets = parts.drop("_rt_rows", "_rt_low", "_rt_high")
+    cum = cum.drop(*[f"{v}_total" for v in value_cols]).join(F.broadcast(offsets), [*group_cols, _PART])
+    cum = cum.withColumns({f"{v}_cum": F.col(f"{v}_cum") + F.col(f"_rt_off_{v}") for v in value_cols})
+    return cum.drop(_PART, *[f"_rt_off_{v}" for v in value_cols]), ends
+
+
 def keys_at_ranks(df: DataFrame, order_col, ranks, *, n_rows: int | None = None,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, seed: int = 7) -> list:
     """For every 0-based rank r, the smallest key whose rank is at least r (None past the last row).

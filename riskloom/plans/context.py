@@ -38,13 +38,15 @@ DEFAULT = JobConfig()
 
 
 def history_slices(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
-                   positions: bool = False) -> tuple[DataFrame, dict[str, int]]:
+                   positions: bool = False, keep: list[str] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """The labeled history with ``batch`` (and ``row_position`` when asked), and the size of every slice.
 
+    ``keep`` names the slices that a job reads, so that the scan skips the others.
+
     Without positions the slices come from a handful of slice-start keys, so
     jobs that only filter or group by slice never shuffle the history.
     """
-    return split_table(read_table(spark, folder, "card_txn"), config.split, positions=positions)
+    return split_table(read_table(spark, folder, "card_txn"), config.split, positions=positions, keep=keep)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -21,21 +21,21 @@ def _long_with_baseline(sliced: DataFrame, batches: list[str]) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Deduplicated decile edges of every feature over the train slice (the PSI bins)."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE])
     train = drift_ops.to_long(sliced.filter(F.col(BATCH) == BASELINE), FEATURES)
     return drift_ops.quantile_edges(train, config.drift.bins, n_rows=sizes[BASELINE] * len(FEATURES))
 
 
 def approx_quantile_edges(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Sketch-based decile edges for baselines too large for exact order statistics."""
-    sliced, _ = history_slices(spark, folder, config)
+    sliced, _ = history_slices(spark, folder, config, keep=[BASELINE])
     train = drift_ops.to_long(sliced.filter(F.col(BATCH) == BASELINE), FEATURES)
     return drift_ops.approx_quantile_edges(train, config.drift.bins)
 
 
 def bin_shares(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Share of rows per baseline bin for train and every production batch."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     long_df = _long_with_baseline(sliced, config.batches)
     edges = drift_ops.edge_arrays(long_df.filter(F.col(BATCH) == BASELINE), config.drift.bins,
                                   n_rows=sizes[BASELINE] * len(FEATURES))
@@ -44,19 +44,19 @@ def bin_shares(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) ->
 
 def psi(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """PSI of every feature in every production batch against train."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     return drift_ops.psi_table(sliced, batches=config.batches, params=config.drift, baseline_rows=sizes[BASELINE])
 
 
 def ks_two_sample(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Two-sample KS statistic and large-sample p-value per production batch and feature."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     rows = sizes[BASELINE] + sum(sizes[b] for b in config.batches)
     return drift_ops.ks_two_sample(sliced, batches=config.batches, n_rows=rows)
 
 
 def _feature_drift(spark: SparkSession, folder: str, config: JobConfig, with_ks: bool = True) -> DataFrame:
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     p = drift_ops.psi_table(sliced, batches=config.batches, params=config.drift, baseline_rows=sizes[BASELINE])
     ks = None
     if with_ks:
@@ -77,7 +77,7 @@ def drifted_share(spark: SparkSession, folder: str, config: JobConfig = DEFAULT)
 
 def amount_drift(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """PSI of the raw amount per production batch."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     p = drift_ops.psi_table(sliced, batches=config.batches, features=[AMOUNT], params=config.drift,
                             baseline_rows=sizes[BASELINE])
     fd = drift_ops.feature_drift(p, None, config.drift)
@@ -86,7 +86,7 @@ def amount_drift(spark: SparkSession, folder: str, config: JobConfig = DEFAULT)
 
 def target_drift(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Positive rate per production batch against the train rate."""
-    sliced, _ = history_slices(spark, folder, config)
+    sliced, _ = history_slices(spark, folder, config, keep=[BASELINE] + config.batches)
     return drift_ops.target_drift(sliced, batches=config.batches)
 
 
@@ -106,7 +106,7 @@ def score_psi(scored: DataFrame, baseline_batch: str, batches: list[str], config
 
 def prediction_drift(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """PSI of each production batch's logged scores against the calibration scores."""
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=["calibration"] + config.batches)
     scored = scoring_ops.scored_rows(sliced, read_table(spark, folder, "score_log"))
     return score_psi(scored, "calibration", config.batches, config, n_rows=sizes["calibration"])
 
@@ -114,7 +114,7 @@ def prediction_drift(spark: SparkSession, folder: str, config: JobConfig = DEFAU
 def stress_drift_report(spark: SparkSession, folder: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Drift of the stressed batch against train, before and after the what-if shift."""
     stress = feature_ops.StressParams()
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=[BASELINE, stress.batch])
     shifted = feature_ops.stress_shift(sliced, stress)
     before = drift_ops.psi_table(sliced, batches=[stress.batch], params=config.drift, baseline_rows=sizes[BASELINE])
     after = drift_ops.psi_table(shifted, batches=[stress.batch], params=config.drift, baseline_rows=sizes[BASELINE])

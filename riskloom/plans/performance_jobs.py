@@ -135,9 +135,9 @@ def metrics_by_model_version(spark: SparkSession, folder: str, config: JobConfig
     Every finite log row of a known transaction counts (re-scores included),
     flagged at its own logged threshold.
     """
-    sliced, sizes = history_slices(spark, folder, config)
+    sliced, sizes = history_slices(spark, folder, config, keep=config.batches)
     log = read_table(spark, folder, "score_log").drop(LABEL, "Time", "Amount")
-    prod = sliced.filter(F.col(BATCH).isin(config.batches)).select(KEY, BATCH, LABEL)
+    prod = sliced.select(KEY, BATCH, LABEL)
     rows = prod.join(log, on=KEY, how="inner").filter(
         F.col("proba").isNotNull() & ~F.isnan("proba") & (F.abs(F.col("proba")) != float("inf"))
     )

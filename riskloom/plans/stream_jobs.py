@@ -5,11 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.plans.context import DEFAULT, JobConfig, history_slices, run_folder
 from riskloom.plans.model_jobs import Promoted
-from riskloom.schema import BATCH
 from riskloom.sources.tables import table_path
 from riskloom.streaming import arrivals
 
@@ -37,8 +35,7 @@ def run_monitor(spark: SparkSession, arrivals_path: str, train: DataFrame, out_r
 def stream_monitor_arrivals(spark: SparkSession, folder: str, config: JobConfig = DEFAULT, *,
                             out_root: str | None = None) -> DataFrame:
     """Per arrival file: counted, quarantined and redelivered rows, feature drift and review status."""
-    sliced, sizes = history_slices(spark, folder, config)
-    train = sliced.filter(F.col(BATCH) == "train")
+    train, sizes = history_slices(spark, folder, config, keep=["train"])
     out_root = out_root or run_folder(spark, "stream_monitor_arrivals")
     return run_monitor(spark, table_path(folder, "txn_arrivals"), train, out_root, config, train_rows=sizes["train"])
 

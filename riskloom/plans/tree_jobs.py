@@ -53,8 +53,8 @@ def explain_alerts(spark: SparkSession, folder: str, config: JobConfig = DEFAULT
     trees = read_trees(read_table(spark, folder, "tree_nodes").filter(F.col("promoted_model_id") == model_id))
     if not trees:
         raise ValueError(f"no trees are stored for {model_id}")
-    sliced, _ = history_slices(spark, folder, config)
-    rows = sliced.filter(F.col(BATCH).isin(config.batches)).withColumn("model", F.lit(model_id))
+    sliced, _ = history_slices(spark, folder, config, keep=config.batches)
+    rows = sliced.withColumn("model", F.lit(model_id))
     names = [F.col(f).alias(f"own_{f}") for f in FEATURES]
     scored = tree_margins(rows.select(KEY, BATCH, LABEL, "model", *FEATURES, *names), trees, "model")
     alerts = scored.withColumn("proba", probability("margin")).filter(F.col("proba") >= threshold).select(

@@ -78,6 +78,33 @@ def test_ks_matches_brute_force(spark):
     assert r["ks_pvalue"] == pytest.approx(p, abs=1e-9)
 
 
+@pytest.mark.parametrize("decimals", [0, 2, 9])
+def test_ranges_give_what_a_full_sort_gives(spark, decimals):
+    """Several features and batches, with few, some and no repeated values; one value holds a third of all rows.
+
+    Each feature also holds infinite numbers."""
+    import random
+
+    rnd = random.Random(decimals)
+    rows = [(b, *[0.5 if rnd.random() < 0.33 else rnd.choice([round(rnd.gauss(shift * j, 1), decimals)] * 99 + [float("inf")]) for j in range(3)])
+            for b, shift, n in (("train", 0.0, 1500), ("prod_1", 0.1, 700), ("prod_2", 0.4, 400)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "batch string, x double, y double, z double").cache()
+    train = d.to_long(df.filter("batch = 'train'"), ["x", "y", "z"])
+    for job in (lambda size: d.edge_arrays(train, rows_per_bucket=size),
+                lambda size: d.ks_two_sample(df, batches=["prod_1", "prod_2", "none"], features=["x", "y", "z"], rows_per_bucket=size)):
+        whole = sorted(map(tuple, job(10**9).collect()))
+        assert sorted(map(tuple, job(40).collect())) == whole and whole
+
+
+def test_only_ranges_around_the_quantiles_are_ordered(spark):
+    from riskloom.operators.prefix import selected_totals
+
+    rows = spark.range(100_000).selectExpr("'x' as g", "double(id * 7919 % 100003) as v", "1L as n")
+    cum, ends = selected_totals(rows, ["g"], "v", ["n"], lambda s: s.filter("n_cum - n <= 50000 and n_cum > 50000"), rows_per_bucket=500)
+    assert cum.count() <= 500 and cum.filter("n_cum = 50001").count() == 1
+    assert ends.agg(F.max("n_cum")).first()[0] == 100_000
+
+
 def test_bin_shares_sum_to_one(spark):
     df = _two(spark, range(100), range(50, 150))
     long_df = d.to_long(df, ["x"])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import batch_sizes, chronological_split
+from riskloom.operators.ordering import batch_sizes, chronological_split, split_table
 from riskloom.schema import SplitParams
 
 
@@ -152,3 +152,17 @@ def test_positions_ranked_within_batches_equal_the_ranked_split(spark, rows_per_
     want = sorted(tuple(r) for r in ranked.filter(F.col("batch").isin(prods)).select("row_id", "batch", "row_position").collect())
     got = position_within(narrow.filter(F.col("batch").isin(prods)), "batch", rows_per_bucket=rows_per_bucket)
     assert sorted(tuple(r) for r in got.select("row_id", "batch", "row_position").collect()) == want
+
+
+@pytest.mark.parametrize("keep", [["train"], ["model_valid", "prod_2"], ["prod_3"], ["train", "prod_1", "prod_2", "prod_3"]])
+def test_kept_slices_reach_the_scan(spark, scratch, keep):
+    """Many rows share a time, also across the border of two slices."""
+    path = scratch + "/history"
+    spark.range(400).selectExpr("id as row_id", "double(id div 7) as Time", "id % 2 as Class").write.parquet(path)
+    table = spark.read.parquet(path)
+    every, sizes = split_table(table, positions=False)
+    kept, same = split_table(table, positions=False, keep=keep)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, every.filter(F.col("batch").isin(keep)).collect()))
+    assert same == sizes and kept.count() == sum(sizes[name] for name in keep)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ThanOrEqual(Time," in plan.split("PushedFilters")[1]
