@@ -185,6 +185,12 @@ class ArrivalStore:
         related = stored.join(file_rows.select(KEY).distinct(), KEY, "left_semi")
         return first_arrivals(related).join(files, BATCH, "left_semi")
 
+    def mark(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """:func:`touched`, written once for all outputs of a micro-batch. The next micro-batch replaces it."""
+        path = os.path.join(self.root, f"marked_{int(batch_id) % 2}")
+        self.touched(rows).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
 
 def monitor_stream(spark: SparkSession, source: DataFrame, baseline: DataFrame, out_root: str, *,
                    params: DriftParams = DriftParams(), limits: DecisionLimits = DecisionLimits(),
@@ -199,7 +205,7 @@ def monitor_stream(spark: SparkSession, source: DataFrame, baseline: DataFrame,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, batch_id)
-        marked = store.touched(batch)
+        marked = store.mark(batch, batch_id)
         base = spark.read.parquet(baseline_path)
         sinks.write_batches(file_summaries(marked, base, params, limits), summaries)
         replace_files(marked.filter(F.col("counted") & invalid_row(marked)), marked.select(BATCH).distinct(), quarantine)
@@ -218,7 +224,7 @@ def score_stream(spark: SparkSession, source: DataFrame, score, threshold: float
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, batch_id)
-        marked = store.touched(batch)
+        marked = store.mark(batch, batch_id)
         files = marked.select(BATCH).distinct()
         preds = file_predictions(marked, score, threshold, model_id)
         replace_files(preds, files, predictions)

@@ -3,8 +3,8 @@
 Of every row only the first and the last label matter, and both can be merged
 in any order. A micro-batch therefore stores the first and last label that it
 brings for each key under its own id, replacing them on a replay, and decides
-anew on the files of those keys. Keys rise with arrival, so the key range of a
-micro-batch or file keeps a read to few of the stored rows.
+anew on the files of those keys. Where keys rise with arrival, the key range
+of a micro-batch or file keeps a read to few of the stored rows.
 """
 
 from __future__ import annotations

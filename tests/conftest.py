@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("card_txn", "score_log", "txn_arrivals", "operating_points", "batch_reports", "candidate_runs")
+TABLES = ("card_txn", "score_log", "txn_arrivals", "operating_points", "batch_reports", "candidate_runs",
+          "tree_scores")
 
 
 def data_root() -> str:
