@@ -1,15 +1,17 @@
 """Stupid-backoff language-model scores of documents against the whole corpus.
 
 Documents are packed into blocks of word codes. Each block counts its own
-n-grams of every order first, so the count tables get one entry per n-gram and
-block, however often it occurs. The tables are partitioned by the n-gram's hash
-and send every block the corpus totals of its own n-grams, with which it scores
-its documents. No task holds all uses of a word.
+n-grams first, so the count tables get one entry per n-gram and block, however
+often it occurs. The tables are partitioned by the n-gram's hash and send every
+block the corpus totals of its own n-grams, with which it scores its documents.
+No task holds all uses of a word. The orders are counted one after another, and
+only their totals are kept, so the disk holds the hashes of one order at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.hashing import mix, word_hashes
-from riskloom.llm.storage import written
+from riskloom.llm.storage import discard, written
 from riskloom.sources.tables import read_table
 
 BACKOFF = 0.4
@@ -76,11 +78,6 @@ def _grams(words: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarr
     return depth, last, keys
 
 
-def _distinct(depth: np.ndarray, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The block's different n-grams in order of hash, and the place among them of each one in turn, by order."""
-    return np.unique(np.concatenate([k[depth >= n] for n, k in enumerate(keys)]), return_inverse=True)
-
-
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", backoff: float = BACKOFF,
                     min_count: int = MIN_COUNT, order: int = ORDER) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural log, summed over the words) and ``perplexity`` per document.
@@ -110,20 +107,26 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                     "ids": [part.column(0).fill_null(missing).to_numpy().tobytes()], "lengths": [lengths.tobytes()],
                     "words": [_narrow(np.concatenate(words))], "n_words": [int(lengths.sum())]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, lengths, words in zip(*[batch[n] for n in ("block", "lengths", "words")], strict=True):
-                depth, last, keys = _grams(_wide(words.as_py()), np.frombuffer(lengths.as_py(), "<u4"), order)
-                known, place = _distinct(depth, keys)
-                n = np.bincount(place, minlength=len(known)).astype("<u4")
-                ends = np.bincount(place[np.concatenate([last[depth >= k] for k in range(order)])], minlength=len(known)).astype("<u4")
-                cuts = np.searchsorted((known >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-                held = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block.as_py()] * len(held), pa.int64()), "part": pa.array(held, pa.int64()),
-                    "keys": pa.array([_planes(np.diff(known[cuts[p]:cuts[p + 1]], prepend=np.uint64(0))) for p in held], pa.binary()),
-                    **{name: pa.array([_planes(a[cuts[p]:cuts[p + 1]]) for p in held], pa.binary())
-                       for name, a in (("n", n), ("ends", ends))}})
+    def counter(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Counts of every block's n-grams of k + 1 words, cut into the parts of the count table."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, lengths, words in zip(*[batch[n] for n in ("block", "lengths", "words")], strict=True):
+                    depth, last, keys = _grams(_wide(words.as_py()), np.frombuffer(lengths.as_py(), "<u4"), k + 1)
+                    known, place = np.unique(keys[k][depth >= k], return_inverse=True)
+                    n = np.bincount(place, minlength=len(known)).astype("<u4")
+                    ends = np.bincount(place[last[depth >= k]], minlength=len(known)).astype("<u4")
+                    cuts = np.searchsorted((known >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+                    held = np.flatnonzero(np.diff(cuts))
+                    yield pa.RecordBatch.from_pydict({
+                        "block": pa.array([block.as_py()] * len(held), pa.int64()), "part": pa.array(held, pa.int64()),
+                        "keys": pa.array([_planes(np.diff(known[cuts[p]:cuts[p + 1]], prepend=np.uint64(0))) for p in held],
+                                         pa.binary()),
+                        **{name: pa.array([_planes(a[cuts[p]:cuts[p + 1]]) for p in held], pa.binary())
+                           for name, a in (("n", n), ("ends", ends))}})
+
+        return count
 
     def add_up(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(_from_planes(k.as_py(), "<u8"), dtype=np.uint64) for k in table["keys"]]
@@ -140,16 +143,15 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         ids, lengths, words = (block[n][0].as_py() for n in ("ids", "lengths", "words"))
         ids, lengths = np.frombuffer(ids, np.int64), np.frombuffer(lengths, "<u4")
         depth, _, keys = _grams(_wide(words), lengths, order)
-        _, place = _distinct(depth, keys)
-        totals = totals.sort_by("part")
-        n, ends = (np.concatenate([_from_planes(d.as_py(), "<i8") for d in totals[name]])[place] for name in ("n", "ends"))
-        at, before, result = 0, None, np.zeros(len(depth))
+        before, result = None, np.zeros(len(depth))
         for k in range(order):
             inside = depth >= k
+            own = totals.filter(pc.equal(totals["k"], k)).sort_by("part")
             counts, uses = np.zeros(len(depth)), np.ones(len(depth))
-            counts[inside] = n[at:at + inside.sum()]
-            uses[inside] = counts[inside] - ends[at:at + inside.sum()]
-            at += inside.sum()
+            if inside.any():
+                place = np.unique(keys[k][inside], return_inverse=True)[1]
+                n, ends = (np.concatenate([_from_planes(d.as_py(), "<i8") for d in own[name]])[place] for name in ("n", "ends"))
+                counts[inside], uses[inside] = n, n - ends
             if k == 0:
                 result = np.log(counts / n_words)
             else:
@@ -164,8 +166,11 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     blocks = written(source.mapInArrow(pack, _BLOCKS).filter("n_words > 0").withColumn(
         "block", F.monotonically_increasing_id()), "word_blocks")
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 1
-    totals = blocks.select("block", "lengths", "words").mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(add_up, _TOTALS)
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    tables = [written(blocks.select("block", "lengths", "words").mapInArrow(counter(k), _COUNTS).groupBy("part")
+                      .applyInArrow(add_up, _TOTALS).withColumn("k", F.lit(k)), "ngram_totals") for k in range(order)]
+    totals = reduce(DataFrame.union, tables)
+    scores = written(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES), "block_scores")
+    discard(blocks, *tables)
     summed = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     ids = source.select(F.coalesce("id", F.lit(missing)).alias("doc_id")).distinct()
     return ids.join(summed, "doc_id", "left").select(
