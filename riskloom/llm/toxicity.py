@@ -2,9 +2,11 @@
 
 The features are densities of a learned lexicon, how near its words stand to a
 second-person word, and the rates of capitals, punctuation and disguised words.
-The labelled sample is split in three by a hash of the text, so that copies
-stay together: one part teaches the lexicon, one the trees, one the isotonic
-map from tree scores to probabilities.
+Every labelled row serves all three steps: the lexicon, the trees and the
+isotonic map from tree scores to probabilities. To keep the steps honest, the
+sample is split into folds by a hash of the text, so that copies stay together.
+A row's features come from a lexicon, and its score for the map from trees,
+that were learned on the other folds.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -30,6 +33,7 @@ from riskloom.sources.tables import read_table
 
 # Labelled rows that the model is fitted on, at most about.
 TRAINING_ROWS = 24_000
+FOLDS = 3
 TREES = 12
 DEPTH = 3
 # Lexicon entries are word beginnings of this many letters, so that inflected forms count.
@@ -104,7 +108,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``trees`` and ``calibration`` are None when training saw one class only; ``rate`` is its share of toxic rows."""
+    """``trees`` and ``calibration`` are None when a fold lacks a class; ``rate`` is the sample's share of toxic rows."""
 
     lexicon: dict[str, float]
     trees: Any
@@ -119,20 +123,22 @@ def fit_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: str
                            F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).filter("toxic in (0, 1)")
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
     sample = written(rows.filter(place < 1_000_003 * min(1.0, max_rows / max(rows.count(), 1))).withColumn(
-        "part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4))), "toxicity_sample")
-    seen = {(r[0], r[1]): r[2] for r in sample.groupBy("part", "toxic").count().collect()}
+        "fold", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(FOLDS))), "toxicity_sample")
+    seen = {(r[0], r[1]): r[2] for r in sample.groupBy("fold", "toxic").count().collect()}
     toxic, total = sum(n for (_, t), n in seen.items() if t), sum(seen.values())
-    if any(not seen.get((part, t)) for part in (2, 3) for t in (0, 1)):
+    if any(not seen.get((fold, t)) for fold in range(FOLDS) for t in (0, 1)):
         return ToxicityModel({}, None, None, toxic / total if total else 0.0)
-    lexicon = learn_lexicon(sample.filter("part < 2"))
-    ready = written(_with_features(sample.select("part", F.col("toxic").cast("double").alias("toxic"), "text"), lexicon)
-                    .select("part", "toxic", vector_to_array("features").alias("values")), "toxicity_features")
-    ready = ready.select("part", "toxic", array_to_vector("values").alias("features")).coalesce(4)
-    trees = GBTClassifier(labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=64,
-                          cacheNodeIds=False).fit(ready.filter("part = 2"))
-    raw = trees.transform(ready.filter("part = 3")).select("toxic", vector_to_array("probability")[1].alias("raw"))
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(raw)
-    return ToxicityModel(lexicon, trees, calibration, toxic / total)
+    rows = sample.select("fold", F.col("toxic").cast("double").alias("toxic"), "text")
+    parts = [_with_features(rows.filter(F.col("fold") == fold), learn_lexicon(sample.filter(F.col("fold") != fold)))
+             for fold in range(FOLDS)]
+    ready = written(reduce(DataFrame.union, parts).select("fold", "toxic", vector_to_array("features").alias("values")),
+                    "toxicity_features")
+    ready = ready.select("fold", "toxic", array_to_vector("values").alias("features")).coalesce(4)
+    learner = GBTClassifier(labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=64, cacheNodeIds=False)
+    unseen = [learner.fit(ready.filter(F.col("fold") != fold)).transform(ready.filter(F.col("fold") == fold))
+              .select("toxic", vector_to_array("probability")[1].alias("raw")) for fold in range(FOLDS)]
+    calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw", predictionCol="score").fit(reduce(DataFrame.union, unseen))
+    return ToxicityModel(learn_lexicon(sample), learner.fit(ready), calibration, toxic / total)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
