@@ -26,6 +26,7 @@ Sets are compared as 64-bit hashes of their n-grams.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ from riskloom.sources.tables import read_table
 CLASS_RATIO = 2
 # Lists of up to this many sets are settled by comparing all of their pairs.
 SHORT_LIST = 128
+# Keys that are brought together at once, and the most parts that they are cut into for it: each part reads the index again.
+KEYS_AT_ONCE = 30_000_000
+MOST_KEY_PARTS = 16
 # Bits of a set's sketch, which rules out most unlinked pairs before their elements are compared.
 SKETCH_BITS = 1024
 _SEED = np.uint64(0x8CB92BA72F3D8DD7)
@@ -149,14 +153,27 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "node long, n long, elements array<long>, sketch array<long>")
 
 
-def _shared(lists: DataFrame) -> DataFrame:
-    """The rows of the lists that hold more than one set.
+def _shared(sets: DataFrame) -> DataFrame:
+    """(key, path, node, n) of the lists that hold more than one set.
 
     Most lists hold a single one, so the keys of the others are stored first:
-    with their size known, Spark can broadcast them while they are few.
+    with their size known, Spark can broadcast them while they are few. A large
+    index is gone through in parts by key, so that only one part's keys lie in shuffle files.
     """
-    several = written(lists.groupBy("key").count().filter("count > 1").select("key"), "shared_keys")
-    return lists.join(several, "key")
+    n_keys = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
+    parts = max(1, min(MOST_KEY_PARTS, -(-n_keys // KEYS_AT_ONCE)))
+    found = []
+    for part in range(parts):
+        keys = F.col("keys") if parts == 1 else F.filter("keys", lambda key: F.pmod(key, F.lit(parts)) == part)
+        lists = sets.select(F.explode(keys).alias("key"), F.lit(0).cast("long").alias("path"), "node", "n")
+        several = written(lists.groupBy("key").count().filter("count > 1").select("key"), "shared_keys")
+        found.append(written(lists.join(several, "key"), "lists"))
+        discard(several)
+    if parts == 1:
+        return found[0]
+    lists = written(reduce(DataFrame.union, found), "lists")
+    discard(*found)
+    return lists
 
 
 def _no_longer(sketch: Column, other: Column) -> Column:
@@ -283,8 +300,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     first = ids.withColumnRenamed("id", "first_id")
     repeats = written(rows.join(first, "node").filter("id <> first_id").select("id", "node"), "repeated_sets")
     one_each = indexed.filter("n > 0 and id is not null").join(repeats, ["id", "node"], "left_anti")
-    lists = written(_shared(one_each.select(F.explode("keys").alias("key"), "node", "n")).select(
-        "key", F.lit(0).cast("long").alias("path"), "node", "n"), "lists")
+    lists = _shared(one_each)
     if lists.isEmpty():
         discard(indexed, ids, repeats, lists)
         return _described(rows, None)

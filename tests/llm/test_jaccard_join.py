@@ -63,6 +63,16 @@ def test_derived_answers_in_long_lists(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, (90, 100))
 
 
+def test_a_large_index_is_cut_into_parts(spark, monkeypatch):
+    rows = edited_copies(7)
+    steps, write = [], jaccard_join.written
+    monkeypatch.setattr(jaccard_join, "written", lambda table, name: steps.append(name) or write(table, name))
+    monkeypatch.setattr(jaccard_join, "KEYS_AT_ONCE", 500)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, similarity=(90, 100))
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, (90, 100))
+    assert 1 < steps.count("shared_keys") <= jaccard_join.MOST_KEY_PARTS
+
+
 def test_sets_longer_than_a_short_sketch(spark):
     rnd = random.Random(9)
     shared = [f"s{i}" for i in range(900)]
