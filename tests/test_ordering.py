@@ -166,3 +166,13 @@ def test_kept_slices_reach_the_scan(spark, scratch, keep):
     assert same == sizes and kept.count() == sum(sizes[name] for name in keep)
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "ThanOrEqual(Time," in plan.split("PushedFilters")[1]
+
+
+def test_a_task_ranks_few_whole_rows(spark):
+    rows = spark.range(600_000).select(F.col("id").alias("row_id"), (F.col("id") % 1000).cast("double").alias("Time"))
+    ranked = chronological_split(rows)
+    assert "_rt_bucket" in ranked._jdf.queryExecution().optimizedPlan().toString()
+    got = ranked.groupBy("batch").agg(F.count("*").alias("n"), F.countDistinct("row_position").alias("places"),
+                                      F.max("row_position").alias("last")).collect()
+    assert {r.batch: r.n for r in got} == batch_sizes(600_000, SplitParams())
+    assert all(r.n == r.places == r.last + 1 for r in got)
