@@ -42,7 +42,8 @@ def scored_rows(sliced: DataFrame, score_log: DataFrame, *, key_col: str = KEY,
     """
     cur = current_scores(score_log, key_col).drop(label_col, TIME, AMOUNT)
     rows = sliced.select(key_col, BATCH, label_col)
-    return rows.join(cur, on=key_col, how="inner").filter(
+    # Compressed files understate how large the scores are in memory, so they are merged, never broadcast.
+    return rows.join(cur.hint("merge"), on=key_col, how="inner").filter(
         F.col(PROBA).isNotNull() & ~F.isnan(F.col(PROBA))
     )
 

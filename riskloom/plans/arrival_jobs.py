@@ -54,10 +54,11 @@ def file_performance(arrivals: DataFrame, scores: DataFrame, labels: DataFrame,
     """
     serving = config.serving
     marked = first_arrivals(arrivals)
-    rows = marked.filter(F.col("counted") & ~invalid_row(marked)).select(BATCH, KEY).join(latest_labels(labels), KEY, "left")
+    rows = marked.filter(F.col("counted") & ~invalid_row(marked)).select(BATCH, KEY).join(
+        latest_labels(labels).hint("merge"), KEY, "left")
     complete = rows.groupBy(BATCH).agg(F.count(LABEL).alias("known"), F.count("*").alias("n")).filter("known = n").select(BATCH)
     served = scores.filter((F.col("promoted_model_id") == serving.model_id) & (F.col("operating_threshold") == serving.threshold))
-    scored = (rows.join(complete, BATCH, "left_semi").join(current_scores(served).select(KEY, "proba"), KEY)
+    scored = (rows.join(complete, BATCH, "left_semi").join(current_scores(served).select(KEY, "proba").hint("merge"), KEY)
               .filter(is_finite(F.col("proba"))))
     measured = metric_ops.classification_metrics(scored, [BATCH], serving.threshold, config.costs)
     return (arrivals.select(BATCH).distinct()

@@ -2,6 +2,7 @@
 
 import datetime
 
+from riskloom.operators.scoring import scored_rows
 from riskloom.plans.arrival_jobs import file_performance
 
 DAY = datetime.datetime(2024, 3, 6)
@@ -37,3 +38,12 @@ def test_a_pending_file_stays_null_beside_labeled_ones(spark):
     assert rows["open"] == rows["invalid"] == ("pending", None, None, None, None)
     assert rows["genuine"] == ("available", None, 0.0, 0.0, 0.0)
     assert len(rows) == 4
+
+
+def test_scores_are_not_broadcast(spark):
+    sliced = spark.createDataFrame([(1, "prod_1", 0)], "row_id long, batch string, Class int")
+    log = spark.createDataFrame([(1, 0.5, at(1), 0, 1.0, 5.0)],
+                                "row_id long, proba double, scored_at timestamp, Class int, Time double, Amount double")
+    scored = scored_rows(sliced, log)
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert [(r.row_id, r.proba) for r in scored.collect()] == [(1, 0.5)]
