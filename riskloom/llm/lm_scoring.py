@@ -53,13 +53,23 @@ def _wide(data: bytes) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """All lowest bytes first, then the next ones: the mostly empty high bytes compress to almost nothing."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """How many bytes the largest value takes, then all lowest bytes, all next ones and so on. Most counts take one."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:width].tobytes()
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], np.dtype(kind).itemsize), dtype=np.uint8)
+    out[:, :len(planes)] = planes.T
+    return out.view(kind).reshape(-1)
+
+
+def _block(ids: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
+    lengths = np.array([len(w) for w in words], dtype="<u4")
+    return pa.RecordBatch.from_pydict({
+        "ids": [np.array(ids, dtype=np.int64).tobytes()], "lengths": [lengths.tobytes()],
+        "words": [_narrow(np.concatenate(words))], "n_words": [int(lengths.sum())]})
 
 
 def _grams(words: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -96,16 +106,18 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     missing = np.iinfo(np.int64).min
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, words, size = [], [], 0
         for batch in batches:
-            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
-            cuts = np.unique([0, *np.flatnonzero(np.diff(size // BLOCK_CHARS)) + 1, len(batch)])
-            for at, end in zip(cuts[:-1], cuts[1:], strict=True):
-                part = batch.slice(at, end - at)
-                words = [word_hashes(t.as_py()) & _CODE for t in part.column(1)]
-                lengths = np.array([len(w) for w in words], dtype="<u4")
-                yield pa.RecordBatch.from_pydict({
-                    "ids": [part.column(0).fill_null(missing).to_numpy().tobytes()], "lengths": [lengths.tobytes()],
-                    "words": [_narrow(np.concatenate(words))], "n_words": [int(lengths.sum())]})
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
+            for at, text, own in zip(batch.column(0).fill_null(missing).to_pylist(), batch.column(1), sizes, strict=True):
+                if words and size + own > BLOCK_CHARS:
+                    yield _block(ids, words)
+                    ids, words, size = [], [], 0
+                ids.append(at)
+                words.append(word_hashes(text.as_py()) & _CODE)
+                size += own
+        if words:
+            yield _block(ids, words)
 
     def counter(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """Counts of every block's n-grams of k + 1 words, cut into the parts of the count table."""
@@ -143,14 +155,16 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         ids, lengths, words = (block[n][0].as_py() for n in ("ids", "lengths", "words"))
         ids, lengths = np.frombuffer(ids, np.int64), np.frombuffer(lengths, "<u4")
         depth, _, keys = _grams(_wide(words), lengths, order)
+        at = {(k, part): i for i, (k, part) in enumerate(zip(totals["k"].to_pylist(), totals["part"].to_pylist(), strict=True))}
         before, result = None, np.zeros(len(depth))
         for k in range(order):
             inside = depth >= k
-            own = totals.filter(pc.equal(totals["k"], k)).sort_by("part")
+            own = [at[place] for place in sorted(at) if place[0] == k]
             counts, uses = np.zeros(len(depth)), np.ones(len(depth))
             if inside.any():
                 place = np.unique(keys[k][inside], return_inverse=True)[1]
-                n, ends = (np.concatenate([_from_planes(d.as_py(), "<i8") for d in own[name]])[place] for name in ("n", "ends"))
+                n, ends = (np.concatenate([_from_planes(totals[name][i].as_py(), "<i8") for i in own])[place]
+                           for name in ("n", "ends"))
                 counts[inside], uses[inside] = n, n - ends
             if k == 0:
                 result = np.log(counts / n_words)

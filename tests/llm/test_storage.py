@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from riskloom.llm.lm_scoring import _from_planes, _planes
 from riskloom.llm.storage import BATCH_BYTES, discard, written
 
 
@@ -22,3 +24,11 @@ def test_python_steps_get_long_texts_in_small_batches(spark):
     assert sum(r["n"] for r in rows) == 200
     assert max(r["size"] for r in rows) < 2 * BATCH_BYTES
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limits
+
+
+def test_counts_take_the_bytes_of_the_largest_one():
+    for kind, top, width in (("<i8", 0, 1), ("<i8", 255, 1), ("<i8", 256, 2), ("<u4", 2**32 - 1, 4), ("<u8", 2**64 - 1, 8)):
+        values = np.array([0, top, top // 3, 1 if top else 0], dtype=kind)
+        stored = _planes(values)
+        assert len(stored) == 1 + 4 * width
+        assert _from_planes(stored, kind).tolist() == values.tolist()
