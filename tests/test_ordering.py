@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import batch_sizes, chronological_split, split_table
+from riskloom.operators.prefix import running_totals
 from riskloom.schema import SplitParams
 
 
@@ -176,3 +177,11 @@ def test_a_task_ranks_few_whole_rows(spark):
                                       F.max("row_position").alias("last")).collect()
     assert {r.batch: r.n for r in got} == batch_sizes(600_000, SplitParams())
     assert all(r.n == r.places == r.last + 1 for r in got)
+
+
+def test_each_task_ranks_one_bucket(spark):
+    rows = spark.range(20_000, numPartitions=4).select(F.col("id").alias("k"), F.lit(1).alias("one"))
+    ranked = running_totals(rows, [], F.struct("k"), ["one"], n_rows=20_000, rows_per_bucket=500)
+    assert ranked.filter("one_cum <> k + 1").isEmpty()
+    by_task = ranked.groupBy(F.spark_partition_id().alias("task")).count()
+    assert by_task.agg(F.max("count")).first()[0] < 4 * 500
