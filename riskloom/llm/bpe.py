@@ -16,7 +16,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.tables import read_table
 
-# Encoded words that a task keeps; the older half goes when the newer half is full.
-CACHED_WORDS = 800_000
+# Encoded words that a task keeps, about 300 bytes each; the older half goes when the newer half is full.
+CACHED_WORDS = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -136,11 +135,6 @@ class BytePairCodec:
         return " ".join([self.names[i] for i in ids])
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``decoded`` for every row.
 
@@ -153,7 +147,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id"
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(definition.value)
+        # One for each task: the Python process outlives it, and would hold the tables and words during all later work.
+        codec = BytePairCodec(definition.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

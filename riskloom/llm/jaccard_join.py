@@ -43,7 +43,7 @@ CLASS_RATIO = 2
 # Lists of up to this many sets are settled by comparing all of their pairs.
 SHORT_LIST = 128
 # Keys that are brought together at once, and the most parts that they are cut into for it: each part reads the index again.
-KEYS_AT_ONCE = 30_000_000
+KEYS_AT_ONCE = 8_000_000
 MOST_KEY_PARTS = 16
 # Bits of a set's sketch, which rules out most unlinked pairs before their elements are compared.
 SKETCH_BITS = 1024

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows: brute-force versions, round trips and odd rows."""
 
+import gc
 import hashlib
 import math
 import os
@@ -7,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,6 +49,18 @@ def test_bpe_odd_rows(spark):
     assert encode_texts(spark.createDataFrame([], DOCS), default_tokenizer()).count() == 0
 
 
+def test_bpe_leaves_no_tables_in_the_worker(spark):
+    docs = spark.createDataFrame(ODD, DOCS).repartition(4)
+    assert encode_texts(docs, default_tokenizer()).count() == len(ODD)
+
+    def codecs_left(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, BytePairCodec) for x in gc.get_objects())]})
+
+    assert spark.range(0, 16, 1, 16).mapInArrow(codecs_left, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def test_line_dedup_keeps_the_last_holder(spark):
     line = "A line that several pages share"
     rows = [(i, f"own {i}\n  {line.upper()} \n{line}") for i in range(3)] + [(9, "short\nshort"), (8, None)]
