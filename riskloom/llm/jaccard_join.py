@@ -158,10 +158,13 @@ def _shared(sets: DataFrame) -> DataFrame:
 
     Most lists hold a single one, so the keys of the others are stored first:
     with their size known, Spark can broadcast them while they are few. A large
-    index is gone through in parts by key, so that only one part's keys lie in shuffle files.
+    index is gone through in parts by key, so that only one part's keys lie in shuffle files. It is stored for that,
+    or every part would work out ``sets`` again.
     """
     n_keys = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
     parts = max(1, min(MOST_KEY_PARTS, -(-n_keys // KEYS_AT_ONCE)))
+    stored = [written(sets.select("node", "n", "keys"), "distinct_sets")] if parts > 1 else []
+    sets = stored[0] if stored else sets
     found = []
     for part in range(parts):
         keys = F.col("keys") if parts == 1 else F.filter("keys", lambda key: F.pmod(key, F.lit(parts)) == part)
@@ -172,7 +175,7 @@ def _shared(sets: DataFrame) -> DataFrame:
     if parts == 1:
         return found[0]
     lists = written(reduce(DataFrame.union, found), "lists")
-    discard(*found)
+    discard(*found, *stored)
     return lists
 
 
@@ -335,15 +338,19 @@ def _open_lists(found: DataFrame, labels: DataFrame, similarity: tuple[int, int]
     the reach + 1 rarest of a member's differences one is also its partner's.
     ``path`` stands for the leaders that a list's sets have been compared with.
     None of those is in the list again, so the rounds come to an end.
+
+    Differences that one member alone has are its rarest and make no list, so they are only counted.
     """
     num, den = similarity
     rows = found.filter("not settled").select(
-        F.xxhash64("path", "leader").alias("path"), "node", "n", F.explode("apart").alias("element"))
-    rarity = rows.groupBy("path", "element").agg(F.count("*").alias("holders"))
-    order = Window.partitionBy("path", "node").orderBy("holders", "element")
+        F.xxhash64("path", "leader").alias("path"), "node", "n", "apart_n", F.explode("apart").alias("element"))
+    rarity = rows.groupBy("path", "element").agg(F.count("*").alias("holders")).filter("holders > 1")
+    member = Window.partitionBy("path", "node")
+    alone = F.col("apart_n") - F.count("*").over(member)
     reach = F.expr(f"(n + n * {den} div {num}) * {den - num} div {den + num}")
-    lists = (rows.join(rarity, ["path", "element"]).withColumn("place", F.row_number().over(order))
-             .filter((F.col("place") <= reach + 1) & (F.col("holders") > 1))
+    lists = (rows.join(rarity, ["path", "element"])
+             .withColumn("place", alone + F.row_number().over(member.orderBy("holders", "element")))
+             .filter(F.col("place") <= reach + 1)
              .select(F.xxhash64("path", "element").alias("key"), "path", "node", "n"))
     open_keys = (_with_components(lists, labels).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low <> high").select("key"))

@@ -73,6 +73,20 @@ def test_a_large_index_is_cut_into_parts(spark, monkeypatch):
     assert 1 < steps.count("shared_keys") <= jaccard_join.MOST_KEY_PARTS
 
 
+def test_parts_of_a_large_index_repeat_no_join(spark, monkeypatch):
+    plans, write = [], jaccard_join.written
+
+    def noted(table, name):
+        if name == "shared_keys":
+            plans.append(table._jdf.queryExecution().analyzed().toString())
+        return write(table, name)
+
+    monkeypatch.setattr(jaccard_join, "written", noted)
+    monkeypatch.setattr(jaccard_join, "KEYS_AT_ONCE", 500)
+    similar_documents(spark.createDataFrame(edited_copies(7), "doc_id long, text string"), shingle_words=3, similarity=(90, 100))
+    assert len(plans) > 1 and not any("Join" in plan for plan in plans)
+
+
 def test_sets_longer_than_a_short_sketch(spark):
     rnd = random.Random(9)
     shared = [f"s{i}" for i in range(900)]
